@@ -456,3 +456,90 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     snapshot (staged first, dimensions before the fact, published together)."""
     from jobstar.plans.refresh import refresh_into_fresh_warehouse
     return refresh_into_fresh_warehouse(_tables(spark, folder)).counts
+
+
+# ---------------------------------------------------------------- staging tables and landing
+
+def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the newest valid snapshot into the staging tables under the shared folder."""
+    from jobstar.plans.batch import stage_batch as run, staging_dir
+    return run(_tables(spark, folder), staging_dir(spark))
+
+
+def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the staged jobs table with the newest valid snapshot's jobs; read back."""
+    import os
+    from jobstar.plans.batch import overwrite_latest_jobs, staging_dir
+    return overwrite_latest_jobs(_tables(spark, folder), os.path.join(staging_dir(spark), "stg_jobs"))
+
+
+def land_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite each valid envelope as a JSON Lines folder with positions; read back."""
+    import os
+    from jobstar.session import checkpoint_root
+    from jobstar.sources.landing import land_envelopes, read_landed
+    root = os.path.join(checkpoint_root(spark), "landing")
+    folders = land_envelopes(_tables(spark, folder).envelopes, root)
+    return read_landed(spark, root, folders).select("snapshot", "pos", "id", "name", "title", "reference")
+
+
+# ---------------------------------------------------------------- streams
+
+def _listing_glob(folder: str) -> str:
+    return f"{folder.rstrip('/')}/landed_files*.parquet"
+
+
+def incremental_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the snapshot stream over the bucket listing into a new warehouse; return the
+    status of every arrival (``applied`` or ``skipped``)."""
+    import os
+    from jobstar.session import fresh_folder
+    from jobstar.streaming.snapshots import run_snapshot_stream, stream_statuses
+    base = fresh_folder(spark, "snapshot-stream")
+    warehouse = os.path.join(base, "warehouse")
+    run_snapshot_stream(_tables(spark, folder), _listing_glob(folder), warehouse, os.path.join(base, "checkpoint"))
+    return stream_statuses(spark, warehouse)
+
+
+def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    import os
+    from jobstar.session import fresh_folder
+    from jobstar.streaming.snapshots import category_counts, run_category_counts
+    base = fresh_folder(spark, "category-stream")
+    sink = os.path.join(base, "counts")
+    run_category_counts(_tables(spark, folder), _listing_glob(folder), sink, os.path.join(base, "checkpoint"))
+    return category_counts(spark, sink)
+
+
+def stream_new_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    import os
+    from jobstar.session import fresh_folder
+    from jobstar.streaming.snapshots import new_requirement_alerts, run_new_requirement_alerts
+    t = _tables(spark, folder)
+    base = fresh_folder(spark, "requirement-stream")
+    sink = os.path.join(base, "alerts")
+    run_new_requirement_alerts(t, _listing_glob(folder), _stored(t), sink, os.path.join(base, "checkpoint"))
+    return new_requirement_alerts(spark, sink)
+
+
+# ---------------------------------------------------------------- similarity, graph and models
+
+def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
+    from jobstar.plans.similarity import near_duplicate_postings as run
+    return run(_marts(_tables(spark, folder)))
+
+
+def skill_clusters(spark: SparkSession, folder: str, min_jobs: int = 20) -> DataFrame:
+    from jobstar.plans.graph import skill_clusters as run
+    return run(_marts(_tables(spark, folder)), min_jobs)
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from jobstar.plans.models import category_classifier as run
+    t = _tables(spark, folder)
+    return run(_marts(t), t.requested_categories)
+
+
+def salary_model(spark: SparkSession, folder: str) -> DataFrame:
+    from jobstar.plans.models import salary_model as run
+    return run(_marts(_tables(spark, folder)))

@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh temporary folder, which is then
     recorded in the session so that later calls agree.
     """
-    value = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
     master = spark.sparkContext.master
