@@ -104,32 +104,39 @@ def envelope_postings(envelopes: DataFrame) -> DataFrame:
     type (``seniority`` as plain text, ``salary.from`` as text) reads as null while the
     rest of the posting is kept. Non-ASCII text is decoded whatever its escaping.
     """
-    usable = (envelope_status(envelopes)
-              .where(F.col("reason").isNull())
-              .withColumn("snapshot_ts", path_time("path"))
-              .where(F.col("snapshot_ts").isNotNull()))
-    elements = usable.select(F.col("path").alias("snapshot_path"), "snapshot_ts",
-                             F.col("path").alias("source"),
-                             F.posexplode("postings").alias("pos", "element"))
+    # Only a document with a postings array yields elements. The outer explode keeps the
+    # optimizer from inferring a filter on the parsed array, which it would push below the
+    # projection and so parse every multi-megabyte body again; rows without an element
+    # are dropped after the explode instead.
+    parsed = envelopes.select("path", F.from_json(F.col("body"), schemas.ENVELOPE)["postings"].alias("postings"))
+    elements = (parsed.select(F.col("path").alias("snapshot_path"), path_time("path").alias("snapshot_ts"),
+                              F.col("path").alias("source"), F.posexplode_outer("postings").alias("pos", "element"))
+                .where(F.col("pos").isNotNull() & F.col("snapshot_ts").isNotNull()))
     parsed = elements.select("snapshot_path", "snapshot_ts", F.col("pos").cast("long").alias("pos"),
                              "source", F.from_json("element", schemas.POSTING).alias("p"))
     return parsed.select("snapshot_path", "snapshot_ts", "pos", "source", *_posting_fields("p"))
 
 
 def complete_folders(landed: DataFrame) -> DataFrame:
-    """JSON Lines snapshot folders whose ``_SUCCESS`` marker has landed."""
+    """JSON Lines snapshot folders whose ``_SUCCESS`` marker has landed, with their time.
+
+    The time is parsed once per folder here, not once per posting row.
+    """
     return (landed.where(F.col("path").rlike(MARKER_PATH))
-            .select(parent_folder("path").alias("folder")).distinct())
+            .select(parent_folder("path").alias("folder")).distinct()
+            .withColumn("snapshot_ts", path_time("folder"))
+            .where(F.col("snapshot_ts").isNotNull()))
 
 
 def jsonl_postings(postings: DataFrame, landed: DataFrame, distinct: bool = True) -> DataFrame:
     """Rows of complete JSON Lines folders; with ``distinct`` a part file written twice
     counts once (rows equal in ``source_file`` and ``pos`` are copies)."""
     rows = postings.withColumn("folder", parent_folder("source_file"))
-    rows = rows.join(complete_folders(landed), "folder", "left_semi")
+    # One row per complete folder: a small side that adaptive execution broadcasts.
+    rows = rows.join(complete_folders(landed), "folder")
     if distinct:
         rows = rows.dropDuplicates(["source_file", "pos"])
-    return rows.select(F.col("folder").alias("snapshot_path"), path_time("folder").alias("snapshot_ts"),
+    return rows.select(F.col("folder").alias("snapshot_path"), "snapshot_ts",
                        F.col("pos").cast("long").alias("pos"), F.col("source_file").alias("source"),
                        *[F.col(f) for f in schemas.POSTING_FIELDS])
 
@@ -143,7 +150,7 @@ def posting_rows(tables: RawTables, distinct: bool = True) -> DataFrame:
     """
     env = envelope_postings(tables.envelopes)
     jsonl = jsonl_postings(tables.postings, tables.landed_files, distinct)
-    return env.unionByName(jsonl.where(F.col("snapshot_ts").isNotNull()))
+    return env.unionByName(jsonl)
 
 
 def raw_snapshot_scan(tables: RawTables) -> DataFrame:
