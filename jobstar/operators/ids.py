@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstar.session import ensure_checkpoint_dir
+from jobstar.session import materialize
 
 FIRST_ORDER = ["first_ts", "first_pos", "first_tile_pos"]
 
@@ -50,8 +50,7 @@ def number_in_order(df: DataFrame, order: Sequence[str], start: Column, id_col:
     numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)))
     # The range bounds come from a sample of the input, so two executions of the range
     # shuffle may cut differently; fix one numbering before counting the ranges.
-    ensure_checkpoint_dir(spark)
-    numbered = numbered.checkpoint()
+    numbered = materialize(numbered, "numbered-ranges")
     counts = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))

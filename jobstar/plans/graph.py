@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.plans.reports import requirement_cooccurrence
-from jobstar.session import ensure_checkpoint_dir
+from jobstar.session import materialize
 
 MAX_ROUNDS = 100
 
@@ -18,22 +18,21 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Minimum-label propagation: each round every node takes the smallest label among
     itself and its neighbours. Rounds run as joins and aggregations until no label
-    changes; each round's labels are checkpointed so the lineage stays short.
+    changes; each round's labels are written to the shared folder so the lineage stays short.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint())
+            .where(F.col("a") != F.col("b")).distinct())
+    both = materialize(both, "graph-edges")
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    labels = materialize(labels, "graph-labels")
     for _ in range(MAX_ROUNDS):
         proposals = (both.join(labels, both["b"] == labels["node"])
                      .select(F.col("a").alias("node"), F.col("label").alias("proposal")))
         updated = (labels.join(proposals.groupBy("node").agg(F.min("proposal").alias("proposal")), "node", "left")
                    .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"),
                            (F.col("proposal") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
+        updated = materialize(updated, "graph-labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("node", "label")
         if not changed:

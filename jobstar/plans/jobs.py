@@ -40,12 +40,38 @@ def _stored(t: RawTables) -> DataFrame:
     return dictlib.read_dictionary(t.spark, t.dictionary_path)
 
 
+def _warehouse(t: RawTables) -> str:
+    """The warehouse kept for one raw-layer folder, under the shared checkpoint folder."""
+    import hashlib
+    import os
+    from jobstar.session import checkpoint_root
+    key = hashlib.md5(os.path.abspath(t.folder).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(checkpoint_root(t.spark), "warehouses", key)
+
+
+def _current(t: RawTables) -> tuple[dict[str, DataFrame], StagedBatch]:
+    """Marts and staging after applying every valid snapshot of the folder.
+
+    Reports read the published marts of the folder's warehouse, as they would in
+    production; the refresh first applies whatever snapshot is not yet published (on
+    the first call, all of them). Without any valid snapshot nothing is published, and
+    the empty marts are built in memory.
+    """
+    from jobstar.plans.refresh import refresh_marts as refresh, staged_history
+    warehouse = _warehouse(t)
+    published = refresh(t, warehouse).published
+    if published is None:
+        batch = stage(t, _stored(t))
+        return martlib.build_marts(batch), batch
+    return published.marts(t.spark), staged_history(t.spark, warehouse, _stored(t))
+
+
 def _batch(t: RawTables) -> StagedBatch:
-    return stage(t, _stored(t))
+    return _current(t)[1]
 
 
 def _marts(t: RawTables) -> dict[str, DataFrame]:
-    return martlib.build_marts(_batch(t))
+    return _current(t)[0]
 
 
 def _snapshots(t: RawTables) -> DataFrame:
@@ -276,9 +302,7 @@ def last_seen_by_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lookup(kind: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        t = _tables(spark, folder)
-        b = _batch(t)
-        m = martlib.build_marts(b)
+        m, b = _current(_tables(spark, folder))
         jobs = b.jobs
         if kind == "company":
             return star.lookup_company(jobs, m["dim_companies"]).select("scraped_at", "pos", "company_name", "company_id")

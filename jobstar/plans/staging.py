@@ -17,7 +17,7 @@ from jobstar import schemas
 from jobstar.functions.nested import first_city, first_seniority, requirement_tiles, rounded
 from jobstar.operators import ids
 from jobstar.operators.dedup import dedup_keep_first
-from jobstar.session import ensure_checkpoint_dir
+from jobstar.session import materialize as materialize_table
 from jobstar.sources.raw import posting_rows
 from jobstar.sources.tables import RawTables
 
@@ -122,24 +122,39 @@ class StagedBatch:
 
 
 def stage(tables: RawTables, stored_dictionary: DataFrame, rows: DataFrame | None = None,
-          materialize: bool = True) -> StagedBatch:
+          materialize: bool = True, folder: str | None = None) -> StagedBatch:
     """Stage every usable snapshot (or the given posting rows) against a dictionary.
 
     With ``materialize`` the staged jobs, the new ids and the encoded mentions are
-    checkpointed to the shared checkpoint folder: everything downstream (seven marts,
-    checks, reports) reads them without re-parsing the raw snapshots, and a lost
-    executor does not send the work back to the raw layer.
+    written as Parquet (into ``folder`` when given, else under the shared checkpoint
+    folder): everything downstream (seven marts, checks, reports) reads them without
+    re-parsing the raw snapshots, and a lost executor does not send the work back to the
+    raw layer.
     """
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        if not materialize:
+            return df
+        if folder is None:
+            return materialize_table(df, f"staged-{name}")
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
     src = rows if rows is not None else posting_rows(tables, distinct=False)
-    jobs = staged_jobs(src)
-    if materialize:
-        ensure_checkpoint_dir(jobs.sparkSession)
-        jobs = jobs.checkpoint()
+    jobs = keep(staged_jobs(src), "jobs")
     mentions = requirement_mentions(jobs)
     req = assign_requirement_ids(mentions, stored_dictionary)
-    if materialize:
-        req = RequirementIds(req.stored, req.first, req.assigned.checkpoint())
-    encoded = encoded_mentions(mentions, req)
-    if materialize:
-        encoded = encoded.checkpoint()
+    req = RequirementIds(req.stored, req.first, keep(req.assigned, "assigned"))
+    encoded = keep(encoded_mentions(mentions, req), "encoded")
+    return StagedBatch(jobs, mentions, req, encoded)
+
+
+def staged_from_folders(stored_dictionary: DataFrame, folders: list[str]) -> StagedBatch:
+    """A staged batch read back from staging folders written by ``stage(folder=...)``."""
+    spark = stored_dictionary.sparkSession
+    jobs = spark.read.parquet(*[f"{f}/jobs" for f in folders])
+    assigned = spark.read.parquet(*[f"{f}/assigned" for f in folders])
+    encoded = spark.read.parquet(*[f"{f}/encoded" for f in folders])
+    mentions = requirement_mentions(jobs)
+    req = RequirementIds(stored_dictionary, ids.first_mentions(mentions), assigned)
     return StagedBatch(jobs, mentions, req, encoded)
