@@ -30,11 +30,11 @@ def newest_postings(scan: DataFrame, n: int = 50) -> DataFrame:
     return ranked
 
 
-def snapshot_quota(scan: DataFrame, first_size: int = FIRST_LOAD_SIZE,
+def snapshot_quota(scan: DataFrame, snapshots: DataFrame, first_size: int = FIRST_LOAD_SIZE,
                    later_size: int = DAILY_LOAD_SIZE) -> DataFrame:
     """Per snapshot keep the first postings in array order: ``first_size`` for the
-    earliest snapshot, ``later_size`` for every later one. Positions come from the
-    array, so this is a filter against the earliest time (a scalar)."""
-    earliest = scan.agg(F.min("snapshot_ts")).scalar()
+    earliest snapshot (empty snapshots count), ``later_size`` for every later one.
+    Positions come from the array, so this is a filter against the earliest time."""
+    earliest = snapshots.agg(F.min("snapshot_ts")).scalar()
     quota = F.when(F.col("snapshot_ts") == earliest, F.lit(first_size)).otherwise(F.lit(later_size))
     return scan.where(F.col("pos") < quota)

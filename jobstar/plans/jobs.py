@@ -151,7 +151,8 @@ def newest_postings(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
 
 def snapshot_quota(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return selection.snapshot_quota(scan_rows(t)).select("snapshot_ts", "pos", "id")
+    from jobstar.plans.batch import usable_snapshots
+    return selection.snapshot_quota(scan_rows(t), usable_snapshots(t)).select("snapshot_ts", "pos", "id")
 
 
 def first_city_of_postings(spark: SparkSession, folder: str) -> DataFrame:

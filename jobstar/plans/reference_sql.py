@@ -275,8 +275,11 @@ FROM valid_snapshots v"""
 UNNEST_POSTINGS = "SELECT source AS path, pos, id, name FROM env_rows"
 NEWEST_POSTINGS = """SELECT CAST(row_number() OVER (ORDER BY snapshot_ts DESC, pos, source) AS BIGINT) AS rank,
   snapshot_ts, pos, id, title FROM all_rows QUALIFY rank <= 50"""
-SNAPSHOT_QUOTA = """SELECT snapshot_ts, pos, id FROM all_rows
-  WHERE pos < CASE WHEN snapshot_ts = (SELECT min(snapshot_ts) FROM all_rows) THEN 1500 ELSE 50 END"""
+SNAPSHOT_QUOTA = f"""SELECT snapshot_ts, pos, id FROM all_rows
+  WHERE pos < CASE WHEN snapshot_ts = (SELECT min(snapshot_ts) FROM (
+    SELECT snapshot_ts FROM env_lists WHERE snapshot_ts IS NOT NULL
+    UNION ALL SELECT try_strptime(regexp_extract(folder, '^raw/job_postings/{_TIME}(\\.json$|/|$)', 1), '{_FMT}')
+    FROM complete)) THEN 1500 ELSE 50 END"""
 DEDUP_KEEP_FIRST = "SELECT scraped_at AS snapshot_ts, pos, job_id AS id, reference FROM staged"
 
 _QUERIES = {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstar.functions.text import name_normal_form, nfc
+from jobstar.session import materialize
 
 SALARY_PARTS = ["salary_from", "salary_to", "salary_type", "salary_currency"]
 
@@ -168,6 +169,8 @@ def job_churn_per_snapshot(staged: DataFrame, snapshots: DataFrame) -> DataFrame
     per_job = (staged.where(F.col("job_id").isNotNull())
                .groupBy("scraped_at", "job_id")
                .agg(F.min_by(F.struct(*cols), F.col("pos")).alias("v")))
+    # Four joins read the per-job states; write them once instead of aggregating four times.
+    per_job = materialize(per_job, "job-states")
     times = snapshots.select(F.col("snapshot_ts").alias("scraped_at")).distinct()
     order = Window.orderBy("scraped_at")
     chain = times.select("scraped_at", F.lag("scraped_at").over(order).alias("prev_ts"),

@@ -75,17 +75,37 @@ def test_failed_refresh_leaves_previous_marts_published(spark, scratch):
 
 
 def test_ids_do_not_depend_on_partitioning(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    from jobstar.plans import jobs
-    base = spark_rows(jobs.stg_requirements(spark, folder))
+    t = raw_tables(spark, os.path.join(data_dir, "sf0.001"))
+
+    def staged_ids():
+        batch = stage(t, read_dictionary(spark, t.dictionary_path))
+        return spark_rows(batch.req.assigned), spark_rows(batch.encoded)
+
+    base = staged_ids()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        other = spark_rows(jobs.stg_requirements(spark, folder))
+        other = staged_ids()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
 
 
+def test_reports_follow_new_snapshots(spark, scratch):
+    """A report over a folder reflects a snapshot that lands after an earlier report."""
+    from jobstar.plans import jobs
+    import datetime as dt
+    folder = builders.golden(spark, f"{scratch}/raw", "A")
+    before = {r.company_name for r in jobs.dim_companies(spark, folder).collect()}
+    late = builders.envelope([builders.posting("j7", "Omega", "Dev", "data", [], "R7", [], None, ["Rust"])])
+    extra = spark.createDataFrame([("raw/job_postings/2024/11/07/06_00_00.json", late)], "path string, body string")
+    extra.write.mode("append").parquet(f"{folder}/envelopes.parquet")
+    from jobstar import schemas
+    spark.createDataFrame([("raw/job_postings/2024/11/07/06_00_00.json", dt.datetime(2024, 11, 7, 6, 1), len(late))],
+                          schemas.LANDED_FILES).write.mode("append").parquet(f"{folder}/landed_files.parquet")
+    after = {r.company_name for r in jobs.dim_companies(spark, folder).collect()}
+    assert after == before | {"Omega"}
+
+
 def test_numbering_is_gap_free_across_ranges(spark):
     from jobstar.operators.ids import number_in_order
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("k"))
