@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 PLACE = StructType([StructField("city", StringType())])
@@ -131,5 +131,3 @@ STATUS = StructType([
     StructField("arrived_at", TimestampNTZType()),
     StructField("status", StringType()),
 ])
-
-__all__ = [n for n in dir() if n.isupper()] + ["BooleanType"]
