@@ -59,7 +59,7 @@ def _current(t: RawTables) -> tuple[dict[str, DataFrame], StagedBatch]:
     """
     from jobstar.plans.refresh import refresh_marts as refresh, staged_history
     warehouse = _warehouse(t)
-    published = refresh(t, warehouse).published
+    published = refresh(t, warehouse, report_skipped=False).published
     if published is None:
         batch = stage(t, _stored(t))
         return martlib.build_marts(batch), batch

@@ -141,16 +141,35 @@ def jsonl_postings(postings: DataFrame, landed: DataFrame, distinct: bool = True
                        *[F.col(f) for f in schemas.POSTING_FIELDS])
 
 
-def posting_rows(tables: RawTables, distinct: bool = True) -> DataFrame:
+# Above this many snapshots a path predicate is no longer worth pushing into the scans.
+MAX_PUSHED_SNAPSHOTS = 64
+
+
+def posting_rows(tables: RawTables, distinct: bool = True, only: list[str] | None = None) -> DataFrame:
     """Every posting of every usable snapshot of both layouts, typed and with lineage.
 
     Columns: snapshot_path, snapshot_ts, pos, source and the posting fields. With
     ``distinct=False`` copies of a JSON Lines row are left for a later aggregation to
-    collapse, which saves a shuffle when one follows anyway.
+    collapse, which saves a shuffle when one follows anyway. ``only`` restricts the scan
+    to some snapshot paths; for a handful of snapshots the restriction is written as
+    ``path IN (...)`` and ``source_file LIKE 'folder/%'`` predicates, which reach the
+    Parquet scans and let them skip row groups of other snapshots.
     """
-    env = envelope_postings(tables.envelopes)
-    jsonl = jsonl_postings(tables.postings, tables.landed_files, distinct)
-    return env.unionByName(jsonl)
+    envelopes, postings = tables.envelopes, tables.postings
+    if only is not None and len(only) <= MAX_PUSHED_SNAPSHOTS:
+        envelopes = envelopes.where(F.col("path").isin(only))
+        folders = [p for p in only if not p.endswith(".json")]
+        prefix = F.lit(False)
+        for f in folders:
+            prefix = prefix | F.col("source_file").startswith(f + "/")
+        postings = postings.where(prefix)
+    env = envelope_postings(envelopes)
+    jsonl = jsonl_postings(postings, tables.landed_files, distinct)
+    rows = env.unionByName(jsonl)
+    if only is not None:
+        wanted = tables.spark.createDataFrame([(p,) for p in only], "snapshot_path string")
+        rows = rows.join(wanted, "snapshot_path", "left_semi")
+    return rows
 
 
 def raw_snapshot_scan(tables: RawTables) -> DataFrame:
