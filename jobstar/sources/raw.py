@@ -80,13 +80,12 @@ def valid_snapshots(catalog: DataFrame) -> DataFrame:
     """One row per valid snapshot: ``snapshot_path`` (envelope path, or folder without
     trailing slash), ``snapshot_ts``, ``layout`` and ``arrived_at`` (modification time of
     the envelope or of the folder's marker)."""
-    envelopes = (catalog.where((F.col("kind") == "envelope") & F.col("valid"))
-                 .select(F.col("path").alias("snapshot_path"), "snapshot_ts",
-                         F.lit("envelope").alias("layout"), F.col("modified_at").alias("arrived_at")))
-    folders = (catalog.where((F.col("kind") == "marker") & F.col("valid"))
-               .select(F.col("snapshot").alias("snapshot_path"), "snapshot_ts",
-                       F.lit("jsonl").alias("layout"), F.col("modified_at").alias("arrived_at")))
-    return envelopes.unionByName(folders)
+    is_envelope = F.col("kind") == "envelope"
+    usable = catalog.where(F.col("valid") & F.col("kind").isin("envelope", "marker"))
+    return usable.select(F.when(is_envelope, F.col("path")).otherwise(F.col("snapshot")).alias("snapshot_path"),
+                         "snapshot_ts",
+                         F.when(is_envelope, F.lit("envelope")).otherwise(F.lit("jsonl")).alias("layout"),
+                         F.col("modified_at").alias("arrived_at"))
 
 
 def snapshots_of(tables: RawTables) -> DataFrame:
