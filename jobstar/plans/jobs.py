@@ -9,7 +9,10 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobstar import schemas
@@ -19,15 +22,20 @@ from jobstar.functions.paths import OBJECT_TIME, batch_time_text, path_time, sna
 from jobstar.operators import ids, quality, selection, star
 from jobstar.operators.dedup import dedup_keep_first, latest_by_id, latest_per_job, lowest_pos_per_job
 from jobstar.operators.flatten import flatten_structs
+from jobstar.plans import batch as batchlib
+from jobstar.plans import graph, reports, similarity
 from jobstar.plans import marts as martlib
-from jobstar.plans import reports
+from jobstar.plans import refresh as refreshlib
 from jobstar.plans.staging import (StagedBatch, stage, stg_job_requirements,
                                    stg_jobs as stg_jobs_cols, stg_requirements as stg_requirements_cols)
 from jobstar.sources import dictionary as dictlib
 from jobstar.sources import runlog
 from jobstar.sources.raw import (classify_landed, envelope_postings, envelope_status, posting_rows,
                                  raw_snapshot_scan as scan_rows, valid_snapshots)
+from jobstar.session import checkpoint_root, fresh_folder
+from jobstar.sources.landing import land_envelopes, read_landed
 from jobstar.sources.tables import RawTables, raw_tables
+from jobstar.streaming import snapshots as streams
 
 
 # ---------------------------------------------------------------- shared pieces
@@ -42,9 +50,6 @@ def _stored(t: RawTables) -> DataFrame:
 
 def _warehouse(t: RawTables) -> str:
     """The warehouse kept for one raw-layer folder, under the shared checkpoint folder."""
-    import hashlib
-    import os
-    from jobstar.session import checkpoint_root
     key = hashlib.md5(os.path.abspath(t.folder).encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(t.spark), "warehouses", key)
 
@@ -57,13 +62,12 @@ def _current(t: RawTables) -> tuple[dict[str, DataFrame], StagedBatch]:
     the first call, all of them). Without any valid snapshot nothing is published, and
     the empty marts are built in memory.
     """
-    from jobstar.plans.refresh import refresh_marts as refresh, staged_history
     warehouse = _warehouse(t)
-    published = refresh(t, warehouse, report_skipped=False).published
+    published = refreshlib.refresh_marts(t, warehouse, report_skipped=False).published
     if published is None:
         batch = stage(t, _stored(t))
         return martlib.build_marts(batch), batch
-    return published.marts(t.spark), staged_history(t.spark, warehouse, _stored(t))
+    return published.marts(t.spark), refreshlib.staged_history(t.spark, warehouse, _stored(t))
 
 
 def _batch(t: RawTables) -> StagedBatch:
@@ -151,8 +155,7 @@ def newest_postings(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
 
 def snapshot_quota(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    from jobstar.plans.batch import usable_snapshots
-    return selection.snapshot_quota(scan_rows(t), usable_snapshots(t)).select("snapshot_ts", "pos", "id")
+    return selection.snapshot_quota(scan_rows(t), batchlib.usable_snapshots(t)).select("snapshot_ts", "pos", "id")
 
 
 def first_city_of_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,7 +374,6 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     pending = _snapshots(t).where(F.col("snapshot_ts") > _mark(t))
     runs = runlog.attempts_by_path(t.load_runs)
-    from pyspark.sql import Window
     # One row per pending snapshot; the numbering runs over that short list.
     seq = F.row_number().over(Window.orderBy("snapshot_ts", "snapshot_path")).cast("long")
     return (pending.join(runs, "snapshot_path", "left")
@@ -387,8 +389,7 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     rows = jobs.select("job_id", "scraped_at", "snapshot_path", "pos")
     target = latest_per_job(rows.where(F.col("scraped_at") <= mark))
     delta = latest_per_job(rows.where(F.col("scraped_at") > mark))
-    from jobstar.plans.refresh import publish_merge
-    return publish_merge(spark, target.select("job_id", "scraped_at"), delta.select("job_id", "scraped_at"),
+    return refreshlib.publish_merge(spark, target.select("job_id", "scraped_at"), delta.select("job_id", "scraped_at"),
                          ["job_id"], "merge_upsert")
 
 
@@ -403,8 +404,7 @@ def merge_upsert_composite(spark: SparkSession, folder: str) -> DataFrame:
 
     target = distinct_pairs(pairs.where(F.col("scraped_at") <= mark))
     delta = distinct_pairs(pairs.where(F.col("scraped_at") > mark))
-    from jobstar.plans.refresh import publish_merge
-    return publish_merge(spark, target, delta, ["job_id", "requirement_id"], "merge_upsert_composite")
+    return refreshlib.publish_merge(spark, target, delta, ["job_id", "requirement_id"], "merge_upsert_composite")
 
 
 # ---------------------------------------------------------------- reports
@@ -479,30 +479,23 @@ def requirement_heavy_hitters(spark: SparkSession, folder: str, share: float = 0
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the seven marts after refreshing a new warehouse from every valid
     snapshot (staged first, dimensions before the fact, published together)."""
-    from jobstar.plans.refresh import refresh_into_fresh_warehouse
-    return refresh_into_fresh_warehouse(_tables(spark, folder)).counts
+    return refreshlib.refresh_into_fresh_warehouse(_tables(spark, folder)).counts
 
 
 # ---------------------------------------------------------------- staging tables and landing
 
 def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the newest valid snapshot into the staging tables under the shared folder."""
-    from jobstar.plans.batch import stage_batch as run, staging_dir
-    return run(_tables(spark, folder), staging_dir(spark))
+    return batchlib.stage_batch(_tables(spark, folder), batchlib.staging_dir(spark))
 
 
 def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the staged jobs table with the newest valid snapshot's jobs; read back."""
-    import os
-    from jobstar.plans.batch import overwrite_latest_jobs, staging_dir
-    return overwrite_latest_jobs(_tables(spark, folder), os.path.join(staging_dir(spark), "stg_jobs"))
+    return batchlib.overwrite_latest_jobs(_tables(spark, folder), os.path.join(batchlib.staging_dir(spark), "stg_jobs"))
 
 
 def land_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite each valid envelope as a JSON Lines folder with positions; read back."""
-    import os
-    from jobstar.session import checkpoint_root
-    from jobstar.sources.landing import land_envelopes, read_landed
     root = os.path.join(checkpoint_root(spark), "landing")
     folders = land_envelopes(_tables(spark, folder).envelopes, root)
     return read_landed(spark, root, folders).select("snapshot", "pos", "id", "name", "title", "reference")
@@ -517,46 +510,36 @@ def _listing_glob(folder: str) -> str:
 def incremental_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the snapshot stream over the bucket listing into a new warehouse; return the
     status of every arrival (``applied`` or ``skipped``)."""
-    import os
-    from jobstar.session import fresh_folder
-    from jobstar.streaming.snapshots import run_snapshot_stream, stream_statuses
     base = fresh_folder(spark, "snapshot-stream")
     warehouse = os.path.join(base, "warehouse")
-    run_snapshot_stream(_tables(spark, folder), _listing_glob(folder), warehouse, os.path.join(base, "checkpoint"))
-    return stream_statuses(spark, warehouse)
+    streams.run_snapshot_stream(_tables(spark, folder), _listing_glob(folder), warehouse,
+                                os.path.join(base, "checkpoint"))
+    return streams.stream_statuses(spark, warehouse)
 
 
 def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    import os
-    from jobstar.session import fresh_folder
-    from jobstar.streaming.snapshots import category_counts, run_category_counts
     base = fresh_folder(spark, "category-stream")
     sink = os.path.join(base, "counts")
-    run_category_counts(_tables(spark, folder), _listing_glob(folder), sink, os.path.join(base, "checkpoint"))
-    return category_counts(spark, sink)
+    streams.run_category_counts(_tables(spark, folder), _listing_glob(folder), sink, os.path.join(base, "checkpoint"))
+    return streams.category_counts(spark, sink)
 
 
 def stream_new_requirements(spark: SparkSession, folder: str) -> DataFrame:
-    import os
-    from jobstar.session import fresh_folder
-    from jobstar.streaming.snapshots import new_requirement_alerts, run_new_requirement_alerts
     t = _tables(spark, folder)
     base = fresh_folder(spark, "requirement-stream")
     sink = os.path.join(base, "alerts")
-    run_new_requirement_alerts(t, _listing_glob(folder), _stored(t), sink, os.path.join(base, "checkpoint"))
-    return new_requirement_alerts(spark, sink)
+    streams.run_new_requirement_alerts(t, _listing_glob(folder), _stored(t), sink, os.path.join(base, "checkpoint"))
+    return streams.new_requirement_alerts(spark, sink)
 
 
 # ---------------------------------------------------------------- similarity, graph and models
 
 def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
-    from jobstar.plans.similarity import near_duplicate_postings as run
-    return run(_marts(_tables(spark, folder)))
+    return similarity.near_duplicate_postings(_marts(_tables(spark, folder)))
 
 
 def skill_clusters(spark: SparkSession, folder: str, min_jobs: int = 20) -> DataFrame:
-    from jobstar.plans.graph import skill_clusters as run
-    return run(_marts(_tables(spark, folder)), min_jobs)
+    return graph.skill_clusters(_marts(_tables(spark, folder)), min_jobs)
 
 
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
