@@ -476,6 +476,14 @@ def requirement_heavy_hitters(spark: SparkSession, folder: str, share: float = 0
 
 # ---------------------------------------------------------------- refresh
 
+def mart_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The published versions of the folder's warehouse after bringing it up to date:
+    version, mark, number of snapshots applied, tag and folder."""
+    t = _tables(spark, folder)
+    _current(t)
+    return refreshlib.commit_log(spark, _warehouse(t)).drop("folder")
+
+
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the seven marts after refreshing a new warehouse from every valid
     snapshot (staged first, dimensions before the fact, published together)."""
@@ -497,8 +505,8 @@ def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def land_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite each valid envelope as a JSON Lines folder with positions; read back."""
     root = os.path.join(checkpoint_root(spark), "landing")
-    folders = land_envelopes(_tables(spark, folder).envelopes, root)
-    return read_landed(spark, root, folders).select("snapshot", "pos", "id", "name", "title", "reference")
+    version, folders = land_envelopes(_tables(spark, folder).envelopes, root)
+    return read_landed(spark, version, folders).select("snapshot", "pos", "id", "name", "title", "reference")
 
 
 # ---------------------------------------------------------------- streams

@@ -15,30 +15,35 @@ from pyspark.sql import functions as F
 
 from jobstar import schemas
 from jobstar.sources.raw import envelope_postings, envelope_status
+from jobstar.sources.tables import new_version_folder, publish_version
 
 LANDED_FIELDS = ["pos"] + schemas.POSTING_FIELDS
 LANDED_SCHEMA = schemas.StructType([schemas.StructField("pos", schemas.LongType())] + list(schemas.POSTING.fields))
 
 
-def land_envelopes(envelopes: DataFrame, root: str) -> list[str]:
-    """Write every usable envelope ``P.json`` as the folder ``root/P`` and return the
-    folders, relative to ``root``.
+def land_envelopes(envelopes: DataFrame, root: str) -> tuple[str, list[str]]:
+    """Write every usable envelope ``P.json`` as a folder ``P`` of a new landing version
+    under ``root``; return that version's folder and the snapshot folders inside it.
 
-    Each folder is replaced as a whole (a rerun never appends), and envelopes without a
-    postings array write nothing. Writing one folder per snapshot is one Spark job per
-    snapshot; the filter on the path reaches the Parquet scan, so each job reads only
-    its own envelope.
+    A rerun writes a complete new version and publishes it in place of the previous one,
+    so readers never see appended or mixed copies; nothing existing is deleted.
+    Envelopes without a postings array write nothing. Writing one folder per snapshot is
+    one Spark job per snapshot; the filter on the path reaches the Parquet scan, so each
+    job reads only its own envelope.
     """
+    spark = envelopes.sparkSession
     usable = [r["path"] for r in envelope_status(envelopes).where(F.col("reason").isNull())
               .select("path").collect()]
+    version = new_version_folder(root)
     folders = []
     for path in sorted(usable):
         folder = path[:-len(".json")] if path.endswith(".json") else path
         rows = envelope_postings(envelopes.where(F.col("path") == path)).select(*LANDED_FIELDS)
-        (rows.write.mode("overwrite").option("ignoreNullFields", "false")
-         .json(os.path.join(root, folder)))
+        (rows.write.mode("errorifexists").option("ignoreNullFields", "false")
+         .json(os.path.join(version, folder)))
         folders.append(folder)
-    return folders
+    publish_version(spark, root, version)
+    return version, folders
 
 
 def read_landed(spark, root: str, folders: list[str]) -> DataFrame:

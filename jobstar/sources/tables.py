@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-from jobstar import schemas
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -88,15 +88,61 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return what reads back.
 
-    ``df`` must not read from ``path`` itself: Spark deletes the old files before the
-    new ones are computed.
+VERSION_LOG = "key string, seq long, folder string"
+
+
+def _version_log(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.schema(VERSION_LOG).json(os.path.join(root, "commits"))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], VERSION_LOG)
+        raise
+
+
+def write_version(df: DataFrame, root: str, key: str = "") -> str:
+    """Write ``df`` as a new version of the table at ``root`` and publish it.
+
+    The data goes to a new folder (nothing existing is touched), then one commit record is
+    appended. Readers see only the newest version per ``key``, so a rewrite replaces the
+    previous contents for every reader without deleting files.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = new_version_folder(root)
+    df.write.mode("errorifexists").parquet(folder)
+    publish_version(df.sparkSession, root, folder, key)
+    return folder
+
+
+def new_version_folder(root: str) -> str:
+    """A folder for the next version of the table at ``root``; nothing exists there yet."""
+    return os.path.join(root, "data", uuid.uuid4().hex)
+
+
+def publish_version(spark: SparkSession, root: str, folder: str, key: str = "") -> None:
+    """Append the commit record that makes ``folder`` the newest version of ``key``."""
+    seq = _version_log(spark, root).agg(F.coalesce(F.max("seq"), F.lit(0))).collect()[0][0] + 1
+    record = spark.createDataFrame([(key, seq, folder)], VERSION_LOG)
+    record.coalesce(1).write.mode("append").json(os.path.join(root, "commits"))
+
+
+def latest_folders(spark: SparkSession, root: str) -> list[str]:
+    """The newest published folder of every key of a versioned table."""
+    log = _version_log(spark, root)
+    newest = log.groupBy("key").agg(F.max_by("folder", "seq").alias("folder"))
+    return [r["folder"] for r in newest.orderBy("key").collect()]
+
+
+def read_versioned(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest version of every key of a versioned table (empty with ``schema``)."""
+    folders = latest_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*folders)
 
 
-__all__ = ["RawTables", "raw_tables", "read_table", "read_optional", "write_table",
-           "overwrite_table", "schemas"]
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Replace the table at ``root`` by ``df`` (a new published version) and return
+    what reads back."""
+    write_version(df, root)
+    return read_versioned(df.sparkSession, root, df.schema)

@@ -132,3 +132,14 @@ def test_quality_checks_find_planted_violations(spark):
     cur = spark.createDataFrame([("PLN",), ("pln",), (None,)], "salary_currency string")
     got = quality.check_accepted_values(cur, "salary_currency", ["PLN", "EUR", "USD"]).collect()
     assert [(r.value, r.rows) for r in got] == [("pln", 1)]
+
+
+def test_mart_versions_list_each_refresh(spark, scratch):
+    from jobstar.plans.refresh import commit_log
+    only_a = builders.golden(spark, f"{scratch}/only_a", "A")
+    both = builders.golden(spark, f"{scratch}/both", "AB")
+    warehouse = f"{scratch}/warehouse"
+    refresh_marts(raw_tables(spark, only_a), warehouse)
+    refresh_marts(raw_tables(spark, both), warehouse)
+    rows = sorted((r.version, r.snapshots) for r in commit_log(spark, warehouse).collect())
+    assert rows == [(1, 1), (2, 1)]
