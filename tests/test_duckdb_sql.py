@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from jobstar.plans import jobs, reference_sql
+from jobstar.plans import duckdb_sql, jobs
 
 from tests.compare import diff, duck_connection, duck_rows, spark_rows
 
@@ -57,14 +57,14 @@ DIRTY_SUBSET = ["validate_snapshots", "stg_jobs", "stg_requirements", "stg_job_r
 
 
 def test_every_reference_query_has_a_job():
-    assert set(reference_sql.all_queries()) == set(JOBS)
+    assert set(duckdb_sql.all_queries()) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_small_scale(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
     con = duck_connection(folder)
-    got, want = spark_rows(JOBS[name](spark, folder)), duck_rows(con, reference_sql.query(name))
+    got, want = spark_rows(JOBS[name](spark, folder)), duck_rows(con, duckdb_sql.query(name))
     assert got == want, diff(got, want)
 
 
@@ -74,5 +74,5 @@ def test_dirty_tables(spark, data_dir, name):
     if not os.path.isdir(folder):
         pytest.skip("no dirty copy of the tables next to the scale folders")
     con = duck_connection(folder)
-    got, want = spark_rows(JOBS[name](spark, folder)), duck_rows(con, reference_sql.query(name))
+    got, want = spark_rows(JOBS[name](spark, folder)), duck_rows(con, duckdb_sql.query(name))
     assert got == want, diff(got, want)
