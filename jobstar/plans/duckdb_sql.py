@@ -282,7 +282,45 @@ SNAPSHOT_QUOTA = f"""SELECT snapshot_ts, pos, id FROM all_rows
     FROM complete)) THEN 1500 ELSE 50 END"""
 DEDUP_KEEP_FIRST = "SELECT scraped_at AS snapshot_ts, pos, job_id AS id, reference FROM staged"
 
+LAST_SEEN_BY_KEY = """SELECT 'company_name' AS attribute, company_name AS value, max(scraped_at) AS last_seen
+  FROM staged GROUP BY company_name
+UNION ALL SELECT 'category', category, max(scraped_at) FROM staged GROUP BY category
+UNION ALL SELECT 'seniority', seniority, max(scraped_at) FROM staged GROUP BY seniority"""
+LAST_SEEN_BY_SALARY = """SELECT salary_from, salary_to, salary_type, salary_currency, max(scraped_at) AS last_seen
+  FROM staged GROUP BY salary_from, salary_to, salary_type, salary_currency"""
+SURROGATE_KEY = f"""SELECT salary_from, salary_to, salary_type, salary_currency, {_SALARY_KEY} AS key FROM (
+  SELECT DISTINCT salary."from" AS salary_from, salary."to" AS salary_to, salary."type" AS salary_type,
+         salary.currency AS salary_currency FROM postings)"""
+LOOKUP_COMPANY = """SELECT s.scraped_at, s.pos, s.company_name, d.company_id FROM staged s
+  LEFT JOIN dim_companies d ON d.company_name = s.company_name"""
+LOOKUP_CATEGORY = """SELECT s.scraped_at, s.pos, s.category, d.category_id FROM staged s
+  LEFT JOIN dim_categories d ON d.category_name = s.category"""
+LOOKUP_SENIORITY = """SELECT s.scraped_at, s.pos, s.seniority, d.seniority_id FROM staged s
+  LEFT JOIN dim_seniority d ON d.seniority_level = s.seniority"""
+LOOKUP_SALARY = """SELECT s.scraped_at, s.pos, d.salary_id FROM staged s
+  LEFT JOIN dim_salary_ranges d ON d.salary_from = s.salary_from AND d.salary_to = s.salary_to
+   AND d.salary_type = s.salary_type AND d.salary_currency = s.salary_currency"""
+CITY_DEMAND = "SELECT nfc_normalize(city) AS city, count(*) AS jobs FROM fct_jobs GROUP BY 1"
+HIGH_WATER_FILTER = f"""SELECT scraped_at AS snapshot_ts, pos, job_id FROM staged
+  WHERE scraped_at > ({HIGH_WATER_MARK})"""
+STAMP_BATCH = f"""SELECT path AS snapshot_path, snapshot_ts AS scraped_at,
+  strftime(snapshot_ts, '%Y-%m-%d %H:%M:%S') AS scraped_at_text FROM env_lists WHERE snapshot_ts IS NOT NULL
+UNION ALL
+SELECT folder, ts, strftime(ts, '%Y-%m-%d %H:%M:%S') FROM (
+  SELECT folder, try_strptime(regexp_extract(folder, '^raw/job_postings/{_TIME}(\\.json$|/|$)', 1), '{_FMT}') AS ts
+  FROM complete) WHERE ts IS NOT NULL"""
+
 _QUERIES = {
+    "last_seen_by_key": LAST_SEEN_BY_KEY,
+    "last_seen_by_salary": LAST_SEEN_BY_SALARY,
+    "surrogate_key": SURROGATE_KEY,
+    "lookup_company": LOOKUP_COMPANY,
+    "lookup_category": LOOKUP_CATEGORY,
+    "lookup_seniority": LOOKUP_SENIORITY,
+    "lookup_salary": LOOKUP_SALARY,
+    "city_demand": CITY_DEMAND,
+    "high_water_filter": HIGH_WATER_FILTER,
+    "stamp_batch": STAMP_BATCH,
     "validate_snapshots": VALIDATE_SNAPSHOTS,
     "stg_jobs": STG_JOBS,
     "stg_requirements": STG_REQUIREMENTS,
