@@ -1,4 +1,4 @@
-"""Skill clusters: connected components of the requirement co-occurrence graph."""
+"""Connected components, and skill clusters: components of the requirement co-occurrence graph."""
 
 from __future__ import annotations
 
@@ -10,34 +10,35 @@ from pyspark.sql import functions as F
 from jobstar.plans.reports import requirement_cooccurrence
 from jobstar.session import materialize
 
-MAX_ROUNDS = 100
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node`` and ``component`` (smallest node of its component) for every node on an edge.
 
-    Minimum-label propagation: each round every node takes the smallest label among
-    itself and its neighbours. Rounds run as joins and aggregations until no label
-    changes; each round's labels are written to the shared folder so the lineage stays short.
+    Each round hangs a node's larger neighbours, then its smaller ones, on its smallest
+    neighbour. Paths shrink to stars in a number of rounds that grows with the logarithm of
+    their length, and the rounds go on until no edge changes. Every round is written to the
+    shared folder, so the lineage stays short. Edges from a node to itself keep that node.
     """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    both = materialize(both, "graph-edges")
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = materialize(labels, "graph-labels")
-    for _ in range(MAX_ROUNDS):
-        proposals = (both.join(labels, both["b"] == labels["node"])
-                     .select(F.col("a").alias("node"), F.col("label").alias("proposal")))
-        updated = (labels.join(proposals.groupBy("node").agg(F.min("proposal").alias("proposal")), "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"),
-                           (F.col("proposal") < F.col("label")).alias("_changed")))
-        updated = materialize(updated, "graph-labels")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if not changed:
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    links = materialize(given.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "graph-edges")
+    alone = links.where(F.col("u") == F.col("v")).select("u")
+    links = links.where(F.col("u") != F.col("v"))
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+        both = links.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(links.select(F.col("v").alias("a"), F.col("u").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        hung = both.join(lowest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("u"), F.col("m").alias("v")).distinct()
+        lower = hung.groupBy("u").agg(F.min("v").alias("m"))
+        links = materialize(hung.join(lower, "u")
+                            .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+                            .where(F.col("u") != F.col("v")).distinct(), "graph-edges")
+    nodes = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = links.select("v").unionByName(alone.withColumnRenamed("u", "v")).distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return nodes.unionByName(roots.join(nodes.select("node"), "node", "left_anti"))
 
 
 def skill_clusters(marts: Mapping[str, DataFrame], min_jobs: int = 20) -> DataFrame:
