@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobstar.llm.arrays import RangeHash, lower_ascii, slices, table, utf8, words
+from jobstar.llm.id_cache import IdCache
 from jobstar.session import materialize
 
 CAPACITY = 4096
@@ -29,50 +30,23 @@ END_ID = 1
 #: Lengths over this part of a sequence are large.
 LARGE = 1 / 4
 GROUPS = 48
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 3_000_000
 PUNCTUATION = b".,;:!?"
 
 
-class WordIds:
-    """Token ids per distinct word, kept between the tasks of a worker process.
+_CACHES: dict[str, IdCache] = {}
+
+
+def word_ids(model: str) -> IdCache:
+    """Ids per distinct word part, after the end id.
 
     Only for tokenizers that drop white space and never join letters with punctuation, so
     that a text's ids are those of its parts in order.
     """
-
-    def __init__(self, path: str):
+    if model not in _CACHES:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
-        self.keys, self.at, self.size = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.pool = np.array([END_ID], np.uint32)
-
-    def places(self, keys: np.ndarray, texts) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each part lie in the pool, and how many there are."""
-        distinct, first, back = np.unique(keys, return_index=True, return_inverse=True)
-        slot = np.searchsorted(self.keys, distinct)
-        known = slot < len(self.keys)
-        known[known] = self.keys[slot[known]] == distinct[known]
-        fresh = np.flatnonzero(~known)
-        if len(fresh):
-            if len(self.keys) + len(fresh) > REMEMBERED and len(self.keys):
-                self.clear()
-                return self.places(keys, texts)
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast([texts(i) for i in first[fresh]], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            starts = len(self.pool) + np.cumsum(sizes) - sizes
-            self.pool = np.concatenate([self.pool, np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
-            where = slot[fresh]
-            self.keys, self.at, self.size = (np.insert(old, where, new) for old, new in
-                                             ((self.keys, distinct[fresh]), (self.at, starts), (self.size, sizes)))
-            slot = np.searchsorted(self.keys, distinct)
-        return self.at[slot][back], self.size[slot][back]
-
-
-_WORD_IDS: dict[str, WordIds] = {}
+        tokenizer = Tokenizer.from_str(model)
+        _CACHES[model] = IdCache(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], [END_ID])
+    return _CACHES[model]
 
 
 def parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,11 +66,9 @@ def parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, np.searchsorted(offsets, start, side="right") - 1
 
 
-def document_ids(texts: pa.Array, path: str):
-    """Ids of each text followed by the end id, as one array per text."""
-    if path not in _WORD_IDS:
-        _WORD_IDS[path] = WordIds(path)
-    known = _WORD_IDS[path]
+def document_ids(texts: pa.Array, model: str):
+    """Ids of each text followed by the end id, as one array per text; ``model`` is the tokenizer's JSON."""
+    known = word_ids(model)
     data, offsets = utf8(texts)
     for low, high in slices(offsets):
         part, ends = data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
@@ -107,9 +79,7 @@ def document_ids(texts: pa.Array, path: str):
         at, size = known.places(hashes, lambda i: raw[start[i]:end[i]].decode())
         stops = np.searchsorted(row, np.arange(high - low), side="right")
         at, size = np.insert(at, stops, 0), np.insert(size, stops, 1)
-        total = np.cumsum(size)
-        ids = known.pool[np.arange(total[-1]) - np.repeat(total - size - at, size)]
-        yield from np.split(ids, total[stops + np.arange(high - low)][:-1])
+        yield from np.split(known.ids(at, size), np.cumsum(size)[stops + np.arange(high - low)][:-1])
 
 
 PIECE_TYPE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -118,20 +88,13 @@ PIECE_TYPE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def token_pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id",
                  capacity: int = CAPACITY) -> DataFrame:
     """Every document's ids cut into pieces of ``capacity`` ids, the last one possibly shorter."""
-    with open(tokenizer_path, "rb") as file:
-        content = file.read()
-    name = os.path.basename(tokenizer_path)
+    with open(tokenizer_path, encoding="utf-8") as file:
+        model = file.read()
 
     def run(batches):
-        path = tokenizer_path
-        if not os.path.exists(path):
-            path = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"{os.getpid()}-{name}")
-            if not os.path.exists(path):
-                with open(path, "wb") as out:
-                    out.write(content)
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), document_ids(batch.column(1), path)):
+            for doc, ids in zip(batch.column(0).to_pylist(), document_ids(batch.column(1), model)):
                 rows += [(doc, at // capacity, at, len(cut := ids[at:at + capacity]), zlib.crc32(cut.astype("<u4").tobytes()))
                          for at in range(0, len(ids), capacity)]
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
