@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are taken in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 1
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobstar.llm.arrays import RangeHash, lower_ascii, slices, table, utf8, words
-from jobstar.llm.id_cache import IdCache
+from jobstar.llm.id_cache import CACHED_SLICE, IdCache
 from jobstar.session import materialize
 
 CAPACITY = 4096
@@ -70,7 +70,7 @@ def document_ids(texts: pa.Array, model: str):
     """Ids of each text followed by the end id, as one array per text; ``model`` is the tokenizer's JSON."""
     known = word_ids(model)
     data, offsets = utf8(texts)
-    for low, high in slices(offsets):
+    for low, high in slices(offsets, CACHED_SLICE):
         part, ends = data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         start, end, row = parts(part, ends)
         raw = part.tobytes()

@@ -9,6 +9,8 @@ import numpy as np
 
 #: Distinct parts that a worker remembers before it starts anew.
 REMEMBERED = 3_000_000
+#: Bytes of text looked up at a time; new parts are sorted in once per slice.
+CACHED_SLICE = 2 << 20
 
 
 class IdCache:

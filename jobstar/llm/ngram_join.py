@@ -4,8 +4,9 @@ Documents with equal sets are one node. A node's n-grams are dealt into parts by
 the XOR of the hashes in each part forms its parity sketch. An n-gram that only one of two
 sets has changes one part, so the number of differing parts never exceeds the symmetric
 difference. Nodes are sketched per size band with more parts than a qualifying pair can
-differ in; such a pair agrees in a part, and an equality join finds it. All candidates of a
-group are linked through its first member and then verified on the n-grams themselves.
+differ in; such a pair agrees in a part, and an equality join finds it. Candidates meet at
+the first member of their group, where bit sketches, one parity bit per part of the hash
+range, rule out most pairs. The rest are verified on the n-grams themselves.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstar.llm.arrays import RangeHash, lower_ascii, mix, slices, utf8, windows, words
+from jobstar.llm.arrays import RangeHash, lower_ascii, member, mix, slices, utf8, windows, words
+from jobstar.llm.packed import squeeze, unpacked
 from jobstar.plans.graph import connected_components
 from jobstar.session import materialize
 
@@ -25,7 +27,10 @@ BAND = 1.5
 #: Parts beyond those that a pair can differ in, so that an empty part needs no match.
 SPARE = 2
 #: Members of a group that one task compares at a time.
-BLOCK = 4000
+BLOCK = 20_000
+#: Members this close to the first one, as a share of the largest difference, are taken as
+#: linked with it; should the n-grams say otherwise, they are compared with the whole group after all.
+SURE = 0.8
 
 
 def ngram_sets(texts: pa.Array, size: int):
@@ -51,19 +56,30 @@ def ngram_sets(texts: pa.Array, size: int):
         yield low, high, row[new], grams[new]
 
 
+def bit_sketch(grams: np.ndarray) -> bytes:
+    """Parity of the number of n-grams in each of 64 or more equal parts of the hash range.
+
+    A set of ``n`` gets between 4n and 8n bits. Neighbouring bits of a longer sketch make up those of a shorter one.
+    """
+    bits = max(6, (4 * len(grams)).bit_length())
+    return np.packbits(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1).tobytes()
+
+
 def set_columns(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``digest``, a hash of the whole set."""
+    """``doc_id``, ``n_shingles``, ``digest``, a hash of the whole set, and its bit ``sketch``."""
 
     def run(texts: pa.Array) -> pa.Array:
-        count, digest = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.uint64)
+        count, digest, sketches = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.uint64), []
         for low, high, row, grams in ngram_sets(texts, size):
             count[low:high] = np.bincount(row, minlength=high - low)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
             stops = np.concatenate([[0], np.cumsum(count[low:high])])
             digest[low:high] = mix(sums[stops[1:]] - sums[stops[:-1]] + count[low:high].astype(np.uint64))
-        return pa.StructArray.from_arrays([pa.array(count), pa.array(digest.view(np.int64))], names=["n_shingles", "digest"])
+            sketches += [bit_sketch(grams[a:b]) for a, b in zip(stops[:-1], stops[1:])]
+        return pa.StructArray.from_arrays([pa.array(count), pa.array(digest.view(np.int64)), pa.array(sketches, pa.binary())],
+                                          names=["n_shingles", "digest", "sketch"])
 
-    return (docs.select(F.col(key).alias("doc_id"), F.arrow_udf(run, "n_shingles long, digest long")(F.col(text)).alias("_set"))
+    return (docs.select(F.col(key).alias("doc_id"), F.arrow_udf(run, "n_shingles long, digest long, sketch binary")(F.col(text)).alias("_set"))
             .select("doc_id", "_set.*"))
 
 
@@ -134,13 +150,13 @@ def candidate_stars(docs: DataFrame, text: str, key: str, size: int, percent: in
         stops = np.searchsorted(bucket, np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(stops)):
             who, many = np.unique(owner[stops[b]:stops[b + 1]], return_counts=True)
-            yield pa.RecordBatch.from_pylist([{"bucket": int(b), "docs": who.astype(np.int64).tobytes(), "counts": many.astype(np.uint32).tobytes(),
+            yield pa.RecordBatch.from_pylist([{"bucket": int(b), "docs": squeeze(who.astype(np.int64)), "counts": squeeze(many.astype(np.uint32)),
                                                "keys": found[stops[b]:stops[b + 1]].tobytes()}],
                                              pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary())]))
 
     def meet(table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        owner, found = np.repeat(join("docs", np.int64), join("counts", np.uint32)), join("keys", np.uint64)
+        owner = np.repeat(unpacked(table, "docs", np.int64), unpacked(table, "counts", np.uint32))
+        found = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
         order = np.argsort(found)
         owner, found = owner[order], found[order]
         first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
@@ -166,71 +182,87 @@ def packed_sets(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
     return docs.select(F.col(key).alias("node"), F.arrow_udf(run, "binary")(F.col(text)).alias("grams"))
 
 
-def linked_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
-    """Index pairs of sets with enough in common; ``right`` is scanned once per set of ``left``."""
-    sizes = np.array([len(x) for x in right])
-    values = np.concatenate(right)
-    begin = np.cumsum(sizes) - sizes
-    found = []
-    for i, grams in enumerate(left):
-        at = np.searchsorted(grams, values)
-        at[at == len(grams)] = 0
-        common = np.add.reduceat((grams[at] == values).astype(np.int64), begin)
-        hits = np.flatnonzero(100 * common >= percent * (len(grams) + sizes - common))
-        found.append(np.stack([np.full(len(hits), i), hits]))
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, all as short as the shortest."""
+    least = min(map(len, sketches))
+    rows = []
+    for sketch in sketches:
+        bits = np.frombuffer(sketch, np.uint8)
+        if len(bits) > least:
+            bits = np.packbits(np.bitwise_xor.reduce(np.unpackbits(bits).reshape(8 * least, -1), axis=1))
+        rows.append(bits)
+    return np.stack(rows).view(np.uint64)
+
+
+def close_pairs(left: np.ndarray, right: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, percent: int, share: float = 1.0) -> np.ndarray:
+    """Pairs of ``left`` and ``right`` indexes whose sketches allow a link, or differ by at most a ``share`` of what a link allows."""
+    found = [np.empty((2, 0), np.int64)]
+    for i in left:
+        differ = np.bitwise_count(sketches[right] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = right[(100 + percent) * differ <= share * (100 - percent) * (sizes[right] + sizes[i])]
+        found.append(np.stack([np.full(len(near), i), near]))
     return np.concatenate(found, axis=1)
 
 
-def verified_links(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a`` and ``b`` for linked nodes, enough of them to connect whatever is connected.
+PAIRS = "a long, b long, sure boolean"
 
-    Members linked with their leader need no comparison among each other. Every other member
-    is compared with all members of the group. A large group is dealt into blocks: each holds
-    the leader, and members without a link to it visit all blocks.
+
+def sketched_pairs(stars: DataFrame, nodes: DataFrame, percent: int, visitors: DataFrame | None = None) -> DataFrame:
+    """Pairs ``a``, ``b`` of group members that need verification, ``sure`` when ``a`` is the leader and ``b`` close to it.
+
+    Members close to their leader need no comparison among each other. Every other member, or
+    each of the given ``visitors`` (``leader`` and ``node``), is compared with the whole group. A large
+    group is dealt into blocks that all hold the leader, and what is compared with the group visits every block.
     """
     sized = stars.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = (stars.join(sized, "leader").withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
-               .select("leader", "block", "blocks", F.col("member").alias("node"))
-               .unionByName(sized.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "blocks", F.col("leader").alias("node"))))
-    held = members.join(sets, "node")
-
-    def rows(table):
-        nodes = table["node"].to_numpy()
-        return nodes, [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
-
-    def with_leader(table: pa.Table) -> pa.Table:
-        nodes, grams = rows(table)
-        leader = table["leader"][0].as_py()
-        top = int(np.flatnonzero(nodes == leader)[0])
-        near = np.zeros(len(nodes), bool)
-        near[linked_pairs([grams[top]], grams, percent)[1]] = True
-        rest = np.flatnonzero(~near)
-        pairs = linked_pairs([grams[i] for i in rest], grams, percent) if len(rest) else np.empty((2, 0), np.int64)
-        a = np.concatenate([np.full(near.sum(), leader), nodes[rest[pairs[0]]] if len(rest) else nodes[:0], nodes[rest]])
-        b = np.concatenate([nodes[near], nodes[pairs[1]], np.full(len(rest), leader)])
-        apart = np.arange(len(a)) >= len(a) - len(rest)
-        alone = table["blocks"][0].as_py() == 1
-        keep = (a != b) & ~(apart & alone)
-        return pa.table({"a": a[keep], "b": b[keep], "apart": apart[keep], "block": np.full(keep.sum(), table["block"][0].as_py())})
-
-    first = materialize(held.groupBy("leader", "block").applyInArrow(with_leader, "a long, b long, apart boolean, block long"), "ngram-links")
-    visits = (first.where("apart").select(F.col("a").alias("node"), F.col("b").alias("leader"), F.col("block").alias("home")).join(sized, "leader")
-              .select("node", "leader", "home", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")).where("block != home")
-              .join(sets, "node").select("leader", "block", "node", "grams"))
-
-    def with_visitors(table: pa.Table) -> pa.Table:
-        nodes, grams = rows(table)
-        guest = table["guest"].to_numpy(zero_copy_only=False).astype(bool)
-        here, there = np.flatnonzero(~guest), np.flatnonzero(guest)
-        if not len(here) or not len(there):
-            return pa.table({"a": nodes[:0], "b": nodes[:0]})
-        pairs = linked_pairs([grams[i] for i in there], [grams[i] for i in here], percent)
-        return pa.table({"a": nodes[there[pairs[0]]], "b": nodes[here[pairs[1]]]})
-
-    later = (held.where("blocks > 1").select("leader", "block", "node", "grams", F.lit(False).alias("guest"))
-             .unionByName(visits.withColumn("guest", F.lit(True)))
-             .groupBy("leader", "block").applyInArrow(with_visitors, "a long, b long"))
-    return first.where("not apart").select("a", "b").unionByName(later)
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    held = (stars.join(sized, "leader").select("leader", F.pmod(F.xxhash64("member"), F.col("blocks")).alias("block"), "blocks", F.col("member").alias("node"))
+            .unionByName(sized.select("leader", blocks, "blocks", F.col("leader").alias("node")))
+            .join(nodes, "node").withColumn("guest", F.lit(False)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, sizes, guest = table["node"].to_numpy(), table["n_shingles"].to_numpy(), table["guest"].to_numpy().astype(bool)
+        sketches, here = folded(table["sketch"].to_pylist()), np.flatnonzero(~guest)
+        pairs, sure = close_pairs(np.flatnonzero(guest), here, sketches, sizes, percent), np.empty((2, 0), np.int64)
+        if not guest.any():
+            top = np.flatnonzero(ids == table["leader"][0].as_py())[:1]
+            sure = close_pairs(top, here, sketches, sizes, percent, SURE)
+            rest = np.setdiff1d(here, np.append(sure[1], top))
+            pairs = close_pairs(rest, here, sketches, sizes, percent)
+        every = np.concatenate([sure, pairs], axis=1)
+        flags, keep = np.arange(every.shape[1]) < sure.shape[1], ids[every[0]] != ids[every[1]]
+        return pa.table({"a": ids[every[0]][keep], "b": ids[every[1]][keep], "sure": flags[keep]})
+
+    def meeting(guests: DataFrame) -> DataFrame:
+        visits = guests.join(sized, "leader").select("leader", blocks, "blocks", "node").join(nodes, "node").withColumn("guest", F.lit(True))
+        return held.unionByName(visits.select(held.columns)).groupBy("leader", "block").applyInArrow(compare, PAIRS)
+
+    if visitors is not None:
+        return meeting(visitors)
+    first = held.groupBy("leader", "block").applyInArrow(compare, PAIRS)
+    if sized.where("blocks > 1").isEmpty():
+        return first
+    first = materialize(first, "ngram-pairs")
+    large = stars.join(sized.where("blocks > 1").select("leader"), "leader")
+    close = first.where("sure").select(F.col("a").alias("leader"), F.col("b").alias("member"))
+    return first.unionByName(meeting(large.join(close, ["leader", "member"], "left_anti").select("leader", F.col("member").alias("node"))))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
+    """``pairs`` with ``linked``, decided on the sets themselves."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
+    sets = materialize(packed_sets(docs.select(key, text).join(nodes, F.col(key) == F.col("_node"), "left_semi"), text, key, size).dropDuplicates(["node"]), "ngram-hashes")
+
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(left, right):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            common = int(member(a, b).sum())
+            out.append(100 * common >= percent * (len(a) + len(b) - common))
+        return pa.array(out, pa.bool_())
+
+    return (pairs.join(sets.toDF("a", "_left"), "a").join(sets.toDF("b", "_right"), "b")
+            .select("a", "b", "sure", F.arrow_udf(run, "boolean")("_left", "_right").alias("linked")))
 
 
 def join_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -249,9 +281,16 @@ def join_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", siz
     stars = materialize(found.join(node_of.toDF("leader", "_leader"), "leader").join(node_of.toDF("member", "_member"), "member")
                         .select(F.least("_leader", "_member").alias("leader"), F.greatest("_leader", "_member").alias("member"))
                         .where("leader != member").distinct(), "ngram-stars")
-    nodes = stars.select(F.col("leader").alias(key)).unionByName(stars.select(F.col("member").alias(key))).distinct()
-    grams = packed_sets(docs.select(key, text).join(nodes, key), text, key, size).dropDuplicates(["node"])
-    links = verified_links(stars, materialize(grams, "ngram-hashes"), percent)
+    nodes = (filled.join(classes, "digest").where("doc_id = node").select("node", "n_shingles", "sketch").dropDuplicates(["node"]))
+    one_way = lambda pairs: pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("sure").alias("sure"))
+    pairs = materialize(one_way(sketched_pairs(stars, nodes, percent)), "ngram-pairs")
+    checked = materialize(verified(pairs, docs, text, key, size, percent), "ngram-links")
+    links = checked.where("linked")
+    missed = checked.where("sure and not linked").select(F.col("a").alias("leader"), F.col("b").alias("node"))
+    if not missed.isEmpty():
+        more = materialize(one_way(sketched_pairs(stars, nodes, percent, missed)), "ngram-pairs")
+        links = links.unionByName(verified(more, docs, text, key, size, percent).where("linked"))
+    links = links.select("a", "b")
     same = node_of.where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(links.unionByName(same), "a", "b")
     return (sets.join(groups, sets["doc_id"] == groups["node"], "left")

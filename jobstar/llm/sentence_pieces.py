@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.llm.arrays import RangeHash, slices, utf8
-from jobstar.llm.id_cache import IdCache, gathered
+from jobstar.llm.id_cache import CACHED_SLICE, IdCache, gathered
 
 SPACE = "▁"
 #: How far a character without a piece lies below the least probable piece.
@@ -159,7 +159,7 @@ def encode_texts(texts: pa.Array, content: bytes):
     """For slices of rows: all ids and the number of ids of each row."""
     _, cache = _cached(content)
     data, offsets = utf8(texts)
-    for low, high in slices(offsets):
+    for low, high in slices(offsets, CACHED_SLICE):
         part, ends = data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         if not len(part):
             yield np.empty(0, np.uint32), np.zeros(high - low, np.int64)

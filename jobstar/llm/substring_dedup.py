@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.llm.arrays import RangeHash, covered, member, mix, slices, utf8, windows, words
-from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, smallest, summed, unpacked
+from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, smallest, squeeze, summed, unpacked, unsqueeze
 
 WINDOW = 50
 ROUNDS = 2
@@ -130,10 +130,10 @@ def dedup_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     def answer(table: pa.Table, told: np.ndarray) -> pa.Table:
         rows = []
         for chunk, keys in zip(table["chunk"].to_pylist(), table["keys"].to_pylist()):
-            keys = np.frombuffer(keys, np.uint64)
+            keys = unsqueeze(keys, np.uint64)
             keys = keys[member(keys, told)]
             if len(keys):
-                rows.append({"bucket": 0, "chunk": chunk, "keys": keys.tobytes()})
+                rows.append({"bucket": 0, "chunk": chunk, "keys": squeeze(keys)})
         return pa.Table.from_pylist(rows, SCHEMA)
 
     def candidates(table: pa.Table, told: pa.Table) -> pa.Table:
@@ -153,26 +153,26 @@ def dedup_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         known, least = smallest(unpacked(table, "keys", np.uint64), unpacked(table, "counts", np.int64))
         rows = []
         for chunk, keys, owners in zip(table["chunk"].to_pylist(), table["keys"].to_pylist(), table["counts"].to_pylist()):
-            keys, owners = np.frombuffer(keys, np.uint64), np.frombuffer(owners, np.int64)
+            keys, owners = unsqueeze(keys, np.uint64), unsqueeze(owners, np.int64)
             keys = keys[least[np.searchsorted(known, keys)] < owners]
             if len(keys):
-                rows.append({"bucket": 0, "chunk": chunk, "keys": keys.tobytes()})
+                rows.append({"bucket": 0, "chunk": chunk, "keys": squeeze(keys)})
         return pa.Table.from_pylist(rows, SCHEMA)
 
     def remove(table: pa.Table, told: pa.Table) -> pa.Table:
         elsewhere = np.sort(unpacked(told, "keys", np.uint64))
-        held = list(parts(table))
-        known, least = smallest(np.concatenate([p[6] for p in held]), np.concatenate([p[7] for p in held])) if held else (None, None)
-        counts, gone, kept = [], [], []
-        for low, high, part, word, hashes, first, window, owner in held:
+        known, least = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for *_, window, owner in parts(table):
+            known, least = smallest(np.concatenate([known, window]), np.concatenate([least, owner]))
+        counts, gone, kept = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [pa.array([], pa.string())]
+        for low, high, part, word, hashes, first, window, owner in parts(table):
             goes = member(window, elsewhere) | (least[np.searchsorted(known, window)] < owner) if len(window) else np.zeros(0, bool)
             out = covered(first[goes], WINDOW, len(hashes))
             counts.append(np.bincount(word.row, minlength=high - low))
             gone.append(np.bincount(word.row[out], minlength=high - low))
             kept.append(joined_words(part, word.start[~out], word.end[~out], word.row[~out], high - low))
         return pa.table({"doc_id": table["_key"], "n_words": np.concatenate(counts), "n_removed": np.concatenate(gone),
-                         "kept": pa.chunked_array(kept).combine_chunks()}) if held else pa.table(
-            {"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()), "kept": pa.array([], pa.string())})
+                         "kept": pa.chunked_array(kept).combine_chunks()})
 
     told = chunks.applyInArrow(symbols, PACKED).groupBy("bucket").applyInArrow(shared, PACKED)
     smaller = (chunks.cogroup(told.groupBy("chunk")).applyInArrow(candidates, PACKED)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.llm.arrays import RangeHash, member, slices, utf8
-from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, summed, unpacked
+from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, squeeze, summed, unpacked, unsqueeze
 
 WINDOW = 400
 ANCHOR = 16
@@ -133,8 +133,8 @@ def dedup_strings(docs: DataFrame, text: str = "text", key: str = "doc_id", wind
         known, counts = summed(unpacked(table, "keys", np.uint64), unpacked(table, "counts", np.uint8).astype(np.int64))
         told, rows = known[counts > 1], []
         for chunk, keys in zip(table["chunk"].to_pylist(), table["keys"].to_pylist()):
-            keys = np.frombuffer(keys, np.uint64)
-            rows.append({"bucket": 0, "chunk": chunk, "keys": keys[member(keys, told)].tobytes()})
+            keys = unsqueeze(keys, np.uint64)
+            rows.append({"bucket": 0, "chunk": chunk, "keys": squeeze(keys[member(keys, told)])})
         return pa.Table.from_pylist(rows, SCHEMA)
 
     def surroundings(table: pa.Table, told: pa.Table) -> pa.Table:
@@ -156,7 +156,7 @@ def dedup_strings(docs: DataFrame, text: str = "text", key: str = "doc_id", wind
         whole ^= (at - first).astype(np.uint64)
         _, sent, back, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
         twice = times[back] > 1
-        rows = [{"bucket": chunk % buckets, "chunk": chunk, "keys": first[twice].tobytes(), "counts": (last[twice] + 1 - first[twice]).tobytes()}]
+        rows = [{"bucket": chunk % buckets, "chunk": chunk, "keys": squeeze(first[twice]), "counts": squeeze(last[twice] + 1 - first[twice])}]
         sent = sent[np.argsort(hashes[sent].view(np.uint64) % spread, kind="stable")]
         bucket = (hashes[sent].view(np.uint64) % spread).astype(np.int64)
         stops = np.searchsorted(bucket, np.arange(buckets + 1))
@@ -164,7 +164,7 @@ def dedup_strings(docs: DataFrame, text: str = "text", key: str = "doc_id", wind
             some = sent[stops[b]:stops[b + 1]]
             places = np.empty(len(some), PLACE)
             places["at"], places["left"], places["size"] = at[some], (at - first)[some], (last - first)[some] + window
-            rows.append({"bucket": int(b), "chunk": chunk, "keys": hashes[some].tobytes(), "counts": places.tobytes(),
+            rows.append({"bucket": int(b), "chunk": chunk, "keys": squeeze(hashes[some]), "counts": places.tobytes(),
                          "extra": b"".join(data[first[i]:last[i] + window].tobytes() for i in some)})
         return pa.Table.from_pylist(rows, SCHEMA)
 
@@ -174,7 +174,7 @@ def dedup_strings(docs: DataFrame, text: str = "text", key: str = "doc_id", wind
         table = table.filter(pc.is_valid(table["extra"]))
         rows = ready.to_pylist()
         if len(table):
-            hashes, places, text = unpacked(table, "keys", np.uint64), unpacked(table, "counts", PLACE), unpacked(table, "extra", np.uint8)
+            hashes, places, text = unpacked(table, "keys", np.int64).view(np.uint64), np.frombuffer(b"".join(table["counts"].to_pylist()), PLACE), np.frombuffer(b"".join(table["extra"].to_pylist()), np.uint8)
             chunk = np.repeat(table["chunk"].to_numpy(), [len(x) // 8 for x in table["keys"].to_pylist()])
             begin = np.cumsum(places["size"].astype(np.int64)) - places["size"]
             order = np.argsort(hashes, kind="stable")
@@ -189,7 +189,7 @@ def dedup_strings(docs: DataFrame, text: str = "text", key: str = "doc_id", wind
                 some = some[which]
                 for c in np.unique(chunk[some]):
                     own = chunk[some] == c
-                    rows.append({"bucket": 0, "chunk": int(c), "keys": (places["at"][some] + first)[own].tobytes(), "counts": (last - first + 1)[own].astype(np.int64).tobytes()})
+                    rows.append({"bucket": 0, "chunk": int(c), "keys": squeeze((places["at"][some] + first)[own]), "counts": squeeze((last - first + 1)[own].astype(np.int64))})
                 low = high
         return pa.Table.from_pylist(rows, SCHEMA)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.llm.arrays import RangeHash, lower_ascii, mix, slices, utf8, words
-from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, summed, unpacked
+from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, squeeze, summed, unpacked, unsqueeze
 
 END = np.uint64(0x5EED0F7E47E11D)
 #: A context is kept when its successors coincide this many times as often as words in general.
@@ -27,6 +27,8 @@ DIVERGENCE = 4.0
 #: Share of a repeated successor's probability that goes to the general distribution.
 DISCOUNT = 0.2
 HALF = np.uint64(32)
+#: The successors of one context are counted in up to so many places.
+SPLIT = np.uint64(16)
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -94,7 +96,7 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
     def send(pairs: bool):
         def run(table: pa.Table) -> pa.Table:
             keys, counts = _counted(table["_trained"].to_numpy(), table["_text"].combine_chunks(), pairs)
-            bucket = (mix(keys) if pairs else keys >> HALF) % spread
+            bucket = (mix((keys >> HALF) + (keys % SPLIT << HALF)) if pairs else keys >> HALF) % spread
             return packed_rows(bucket.astype(np.int64), buckets, table["chunk"][0].as_py(), keys, counts.astype(np.uint32))
         return run
 
@@ -108,11 +110,11 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
         _, _, known, sums = pair_counts(table)
         rows = []
         for chunk, keys, counts in zip(table["chunk"].to_pylist(), table["keys"].to_pylist(), table["counts"].to_pylist()):
-            keys, counts = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32)
+            keys, counts = unsqueeze(keys, np.uint64), unsqueeze(counts, np.uint32)
             every = sums[np.searchsorted(known, keys)]
             tell = (every > 1) & (every != counts)
             if tell.any():
-                rows.append({"bucket": 2, "chunk": chunk, "keys": keys[tell].tobytes(), "counts": every[tell].astype(np.uint32).tobytes(), "extra": b""})
+                rows.append({"bucket": 2, "chunk": chunk, "keys": squeeze(keys[tell]), "counts": squeeze(every[tell].astype(np.uint32)), "extra": b""})
         return pa.Table.from_pylist(rows, SCHEMA)
 
     def contexts(table: pa.Table) -> pa.Table:
@@ -120,14 +122,14 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
         _, _, known, sums = pair_counts(table)
         again = sums > 1
         keys, mass, same = summed(known[again] >> HALF, sums[again].astype(np.float64), (sums * (sums - 1.0))[again])
-        return packed_rows((keys % spread).astype(np.int64), buckets, -1, keys << HALF, mass, same)
+        return packed_rows((keys % spread).astype(np.int64), buckets, -1, keys << HALF, mass.astype(np.float32), same.astype(np.float32))
 
     def answer_words(table: pa.Table) -> pa.Table:
         """To each chunk: counts of its words and, for kept contexts, the share of repeated successors."""
         asked = table.filter(pc.greater_equal(table["chunk"], 0))
         told = table.filter(pc.less(table["chunk"], 0))
         known, sums = summed(unpacked(asked, "keys", np.uint64), unpacked(asked, "counts", np.uint32).astype(np.int64))
-        context, mass, same = summed(unpacked(told, "keys", np.uint64), unpacked(told, "counts", np.float64), unpacked(told, "extra", np.float64))
+        context, mass, same = summed(unpacked(told, "keys", np.uint64), unpacked(told, "counts", np.float32).astype(np.float64), unpacked(told, "extra", np.float32).astype(np.float64))
         share = np.zeros(len(known))
         if len(context):
             at = np.minimum(np.searchsorted(context, known >> HALF << HALF), len(context) - 1)
@@ -136,11 +138,11 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
             share[kept] = np.minimum(1.0, mass[at][kept] / sums[kept])
         rows = []
         for chunk, keys, counts in zip(asked["chunk"].to_pylist(), asked["keys"].to_pylist(), asked["counts"].to_pylist()):
-            keys, counts = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32)
+            keys, counts = unsqueeze(keys, np.uint64), unsqueeze(counts, np.uint32)
             at = np.searchsorted(known, keys)
             tell = (sums[at] != counts) | (share[at] > 0)
-            rows.append({"bucket": 1, "chunk": chunk, "keys": keys[tell].tobytes(), "counts": sums[at][tell].astype(np.uint32).tobytes(),
-                         "extra": share[at][tell].astype(np.float32).tobytes()})
+            rows.append({"bucket": 1, "chunk": chunk, "keys": squeeze(keys[tell]), "counts": squeeze(sums[at][tell].astype(np.uint32)),
+                         "extra": squeeze(share[at][tell].astype(np.float32))})
         return pa.Table.from_pylist(rows, SCHEMA)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
