@@ -49,5 +49,4 @@ def coerce_id(c: Column | str) -> Column:
     anything else (``x``, ``n/a``, empty, ``3.5``) is null."""
     col = F.col(c) if isinstance(c, str) else c
     trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
-    as_decimal = trimmed.try_cast("decimal(38,9)")
-    return F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("long"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_replace(trimmed, r"\..*$", "").try_cast("long"))

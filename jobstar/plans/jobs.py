@@ -9,7 +9,6 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,30 +47,17 @@ def _stored(t: RawTables) -> DataFrame:
     return dictlib.read_dictionary(t.spark, t.dictionary_path)
 
 
-def _warehouse(t: RawTables) -> str:
-    """The warehouse kept for one raw-layer folder, under the shared checkpoint folder."""
-    key = hashlib.md5(os.path.abspath(t.folder).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(checkpoint_root(t.spark), "warehouses", key)
-
-
 def _current(t: RawTables) -> tuple[dict[str, DataFrame], StagedBatch]:
-    """Marts and staging after applying every valid snapshot of the folder.
+    """Marts and staging of every valid snapshot, computed from the tables as they are now.
 
-    Reports read the published marts of the folder's warehouse, as they would in
-    production; the refresh first applies whatever snapshot is not yet published (on
-    the first call, all of them). Without any valid snapshot nothing is published, and
-    the empty marts are built in memory.
+    The marts are plans; only those that a job uses are computed.
     """
-    warehouse = _warehouse(t)
-    published = refreshlib.refresh_marts(t, warehouse, report_skipped=False).published
-    if published is None:
-        batch = stage(t, _stored(t))
-        return martlib.build_marts(batch), batch
-    return published.marts(t.spark), refreshlib.staged_history(t.spark, warehouse, _stored(t))
+    batch = stage(t, _stored(t))
+    return martlib.build_marts(batch), batch
 
 
 def _batch(t: RawTables) -> StagedBatch:
-    return _current(t)[1]
+    return stage(t, _stored(t))
 
 
 def _marts(t: RawTables) -> dict[str, DataFrame]:
@@ -464,7 +450,8 @@ def landing_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_companies_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distinct_companies_approx(_batch(_tables(spark, folder)).jobs)
+    t = _tables(spark, folder)
+    return reports.distinct_companies_approx(_batch(t).jobs, _snapshots(t))
 
 
 def requirement_heavy_hitters(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
@@ -476,14 +463,6 @@ def requirement_heavy_hitters(spark: SparkSession, folder: str, share: float = 0
 
 # ---------------------------------------------------------------- refresh
 
-def mart_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The published versions of the folder's warehouse after bringing it up to date:
-    version, mark, number of snapshots applied, tag and folder."""
-    t = _tables(spark, folder)
-    _current(t)
-    return refreshlib.commit_log(spark, _warehouse(t)).drop("folder")
-
-
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the seven marts after refreshing a new warehouse from every valid
     snapshot (staged first, dimensions before the fact, published together)."""

@@ -48,7 +48,7 @@ def _text_stages(prefix: str = "") -> list:
     return [
         RegexTokenizer(inputCol="text", outputCol=f"{prefix}tokens", pattern=r"[^\p{L}\p{N}+#.]+", toLowercase=True),
         HashingTF(inputCol=f"{prefix}tokens", outputCol=f"{prefix}tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol=f"{prefix}tf", outputCol=f"{prefix}tfidf", minDocFreq=2),
+        IDF(inputCol=f"{prefix}tf", outputCol=f"{prefix}tfidf"),
     ]
 
 

@@ -214,10 +214,12 @@ def landing_latency(snapshots: DataFrame) -> DataFrame:
                     F.coalesce(earliest_newer < F.col("arrived_at"), F.lit(False)).alias("late"))
 
 
-def distinct_companies_approx(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct company names per snapshot."""
-    return (staged.groupBy(F.col("scraped_at").alias("snapshot_ts"))
-            .agg(F.approx_count_distinct("company_name", rsd).cast("long").alias("companies")))
+def distinct_companies_approx(staged: DataFrame, snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct company names per snapshot, 0 for one without postings."""
+    counts = (staged.groupBy(F.col("scraped_at").alias("snapshot_ts"))
+              .agg(F.approx_count_distinct("company_name", rsd).cast("long").alias("companies")))
+    return (snapshots.select("snapshot_ts").distinct().join(counts, "snapshot_ts", "left")
+            .select("snapshot_ts", F.coalesce("companies", F.lit(0)).cast("long").alias("companies")))
 
 
 def requirement_heavy_hitters(mentions: DataFrame, share: float = 0.01) -> DataFrame:

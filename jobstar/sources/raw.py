@@ -8,8 +8,9 @@ explicit schema, never by inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobstar import schemas
 from jobstar.functions.paths import (ENVELOPE_PATH, MARKER_PATH, OBJECT_TIME, PART_PATH,
@@ -19,6 +20,30 @@ from jobstar.sources.tables import RawTables
 SCAN_COLUMNS = ["snapshot_ts", "pos", "source"] + schemas.POSTING_FIELDS
 
 
+#: A body is parsed inside brackets: text after the document, or a second one, then shows.
+ENVELOPES = T.ArrayType(T.StructType([f for f in schemas.ENVELOPE.fields if f.name != "_corrupt_record"]))
+#: Text fields are read with their own type, so that a number is not taken for text.
+TYPED_POSTING = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+                              for f in schemas.POSTING.fields])
+
+
+def _only(docs: Column) -> Column:
+    """The document of an array of one."""
+    return F.get(F.filter(F.array(docs), lambda d: F.size(d) == 1), F.lit(0))[0]
+
+
+def _wrapped(body: Column) -> Column:
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def _typed_fields(struct_col: str) -> list[Column]:
+    """The posting fields; text fields that hold anything but text are null."""
+    def value(f: T.StructField) -> Column:
+        c = F.col(f"{struct_col}.{f.name}")
+        return F.when(F.schema_of_variant(c) == "STRING", c.cast("string")) if isinstance(f.dataType, T.VariantType) else c
+    return [value(f).alias(f.name) for f in TYPED_POSTING.fields if f.name in schemas.POSTING_FIELDS]
+
+
 def envelope_status(envelopes: DataFrame) -> DataFrame:
     """Parse each envelope body once: ``path``, ``postings`` (elements as JSON text), ``reason``.
 
@@ -27,16 +52,14 @@ def envelope_status(envelopes: DataFrame) -> DataFrame:
     non-null ``postings`` array). The second, schema-free parse only runs for bodies
     that did not fit the schema.
     """
-    parsed = F.from_json(F.col("body"), schemas.ENVELOPE,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     body = F.col("body")
-    doc = F.col("doc")
+    docs = F.col("docs")
     reason = (F.when(body.isNull() | (body == ""), F.lit("empty"))
-              .when((doc.isNull() | doc["_corrupt_record"].isNotNull()) & F.try_parse_json(body).isNull(),
-                    F.lit("not_json"))
-              .when(doc["postings"].isNull(), F.lit("no_postings")))
-    return (envelopes.select("path", "body", parsed.alias("doc"))
-            .select("path", F.col("doc.postings").alias("postings"), reason.alias("reason")))
+              .when(docs.isNull() & F.try_parse_json(_wrapped(body)).isNull(), F.lit("not_json"))
+              .when(F.size(docs) != 1, F.lit("not_json"))
+              .when(F.get(docs, F.lit(0))["postings"].isNull(), F.lit("no_postings")))
+    return (envelopes.select("path", "body", F.from_json(_wrapped(body), ENVELOPES).alias("docs"))
+            .select("path", F.get("docs", F.lit(0))["postings"].alias("postings"), reason.alias("reason")))
 
 
 def classify_landed(landed: DataFrame, envelopes: DataFrame) -> DataFrame:
@@ -88,14 +111,6 @@ def valid_snapshots(catalog: DataFrame) -> DataFrame:
                          F.col("modified_at").alias("arrived_at"))
 
 
-def snapshots_of(tables: RawTables) -> DataFrame:
-    return valid_snapshots(classify_landed(tables.landed_files, tables.envelopes))
-
-
-def _posting_fields(struct_col: str) -> list:
-    return [F.col(f"{struct_col}.{f}").alias(f) for f in schemas.POSTING_FIELDS]
-
-
 def envelope_postings(envelopes: DataFrame) -> DataFrame:
     """Postings of every usable envelope, one row per array element, in array order.
 
@@ -107,13 +122,13 @@ def envelope_postings(envelopes: DataFrame) -> DataFrame:
     # optimizer from inferring a filter on the parsed array, which it would push below the
     # projection and so parse every multi-megabyte body again; rows without an element
     # are dropped after the explode instead.
-    parsed = envelopes.select("path", F.from_json(F.col("body"), schemas.ENVELOPE)["postings"].alias("postings"))
+    parsed = envelopes.select("path", _only(F.from_json(_wrapped(F.col("body")), ENVELOPES))["postings"].alias("postings"))
     elements = (parsed.select(F.col("path").alias("snapshot_path"), path_time("path").alias("snapshot_ts"),
                               F.col("path").alias("source"), F.posexplode_outer("postings").alias("pos", "element"))
                 .where(F.col("pos").isNotNull() & F.col("snapshot_ts").isNotNull()))
     parsed = elements.select("snapshot_path", "snapshot_ts", F.col("pos").cast("long").alias("pos"),
-                             "source", F.from_json("element", schemas.POSTING).alias("p"))
-    return parsed.select("snapshot_path", "snapshot_ts", "pos", "source", *_posting_fields("p"))
+                             "source", F.from_json("element", TYPED_POSTING).alias("p"))
+    return parsed.select("snapshot_path", "snapshot_ts", "pos", "source", *_typed_fields("p"))
 
 
 def complete_folders(landed: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+from concurrent.futures import ThreadPoolExecutor
 
+from jobstar.functions.keys import coerce_id
 from jobstar.plans import jobs
 
 from tests import builders
@@ -86,3 +89,45 @@ def test_latest_snapshot_fails_without_any(spark, scratch):
     folder = builders.write_raw(spark, f"{scratch}/raw", [("raw/job_postings/2025/01/01/06_00_01.json", "", T0)])
     with pytest.raises(RuntimeError):
         jobs.latest_snapshot(spark, folder)
+
+
+def test_bodies_hold_one_document(spark, scratch):
+    good = builders.envelope([{"id": "a", "title": "T"}])
+    envs = [("raw/job_postings/2025/01/01/06_00_00.json", good, T0),
+            ("raw/job_postings/2025/01/01/06_00_01.json", good + " tail", T0),
+            ("raw/job_postings/2025/01/01/06_00_02.json", good + good, T0),
+            ("raw/job_postings/2025/01/01/06_00_03.json", good + "," + good, T0)]
+    folder = builders.write_raw(spark, f"{scratch}/raw", envs)
+    assert [r.reason for r in jobs.validate_snapshots(spark, folder).orderBy("path").collect()] == [None] + ["not_json"] * 3
+    assert [(r.path, r.id) for r in jobs.unnest_postings(spark, folder).collect()] == [(envs[0][0], "a")]
+
+
+def test_numbers_are_not_text(spark, scratch):
+    body = '{"postings": [{"id": "a", "title": 5, "name": "Firm"}]}'
+    folder = builders.write_raw(spark, f"{scratch}/raw", [("raw/job_postings/2025/01/01/06_00_00.json", body, T0)])
+    assert [(r.id, r.title) for r in jobs.raw_snapshot_scan(spark, folder).collect()] == [("a", None)]
+
+
+def test_late_snapshot_counts_at_once(spark, scratch):
+    new = ("raw/job_postings/2025/01/02/06_00_00.json", builders.envelope([{"id": "a", "name": "New", "reference": "R"}]), T0)
+    late = ("raw/job_postings/2025/01/01/06_00_00.json", builders.envelope([{"id": "b", "name": "Late", "reference": "Q"}]), T0)
+    folder = f"{scratch}/raw"
+    link = f"{scratch}/current"
+    builders.write_raw(spark, f"{folder}-1", [new])
+    builders.write_raw(spark, f"{folder}-2", [new, late])
+    os.symlink(f"{folder}-1", link)
+    assert {r.job_id for r in jobs.stg_jobs(spark, link).collect()} == {"a"}
+    os.symlink(f"{folder}-2", f"{link}-next")
+    os.replace(f"{link}-next", link)
+    spark.catalog.clearCache()
+    with ThreadPoolExecutor(2) as pool:
+        calls = [pool.submit(lambda: sorted(r.job_id for r in jobs.stg_jobs(spark, link).collect())) for _ in range(2)]
+    assert [c.result() for c in calls] == [["a", "b"]] * 2
+    assert {r.company_name for r in jobs.dim_companies(spark, link).collect()} == {"New", "Late"}
+    assert {r.job_id for r in jobs.fct_jobs(spark, link).collect()} == {"a", "b"}
+
+
+def test_stored_ids_are_whole_numbers(spark):
+    texts = ["12.0", " 7", "3.0000000001", "1e3", "x", "", "-4", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in df.orderBy("i").select(coerce_id("t")).collect()] == [12, 7, None, None, None, None, -4, None]
