@@ -20,7 +20,7 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 #: Mean log-likelihood ratio per n-gram under which a document is rejected.
-THRESHOLD = -0.25
+THRESHOLD = -0.3
 #: At most this many trusted documents are used to fit the trusted multinomial.
 MAX_TRUSTED = 20_000
 
@@ -74,8 +74,10 @@ def fit_ratios(docs: DataFrame, labels: DataFrame, text: str = "text", key: str
         counts[:, bucket] = good, every
     if not counts[0].sum():
         return np.zeros(BUCKETS)
-    chance = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    return np.log(chance[0] / chance[1])
+    everything = (counts[1] + 1) / (counts[1] + 1).sum()
+    # A small trusted part says little: what it lacks is filled up with the corpus distribution.
+    trusted_part = (counts[0] + BUCKETS * everything) / (counts[0].sum() + BUCKETS)
+    return np.log(trusted_part / everything)
 
 
 def repeated_lines(text: str) -> int:

@@ -29,6 +29,8 @@ DISCOUNT = 0.2
 HALF = np.uint64(32)
 #: The successors of one context are counted in up to so many places.
 SPLIT = np.uint64(16)
+#: Steps in which the share of repeated successors is sent.
+SHARES = 65535
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -142,7 +144,7 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
             at = np.searchsorted(known, keys)
             tell = (sums[at] != counts) | (share[at] > 0)
             rows.append({"bucket": 1, "chunk": chunk, "keys": squeeze(keys[tell]), "counts": squeeze(sums[at][tell].astype(np.uint32)),
-                         "extra": squeeze(share[at][tell].astype(np.float32))})
+                         "extra": squeeze(np.round(share[at][tell] * SHARES).astype(np.uint16))})
         return pa.Table.from_pylist(rows, SCHEMA)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -157,7 +159,7 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
             mine[at] = counts
             share = np.zeros(len(own), np.float32)
             if not pairs:
-                share[at] = unpacked(rows, "extra", np.float32)
+                share[at] = unpacked(rows, "extra", np.uint16) / SHARES
             return own, mine, share
 
         (word, count, share), (pair, together, _) = known(1, False), known(2, True)
