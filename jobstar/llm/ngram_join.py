@@ -6,7 +6,8 @@ sets has changes one part, so the number of differing parts never exceeds the sy
 difference. Nodes are sketched per size band with more parts than a qualifying pair can
 differ in; such a pair agrees in a part, and an equality join finds it. Candidates meet at
 the first member of their group, where bit sketches, one parity bit per part of the hash
-range, rule out most pairs. The rest are verified on the n-grams themselves.
+range, rule out most pairs. What the sketches leave connected is a family. Each document's
+n-grams are sent to its family once, and links are decided there on the n-grams themselves.
 """
 
 from __future__ import annotations
@@ -26,11 +27,8 @@ PERCENT = 85
 BAND = 1.5
 #: Parts beyond those that a pair can differ in, so that an empty part needs no match.
 SPARE = 2
-#: Members of a group that one task compares at a time.
-BLOCK = 20_000
-#: Members this close to the first one, as a share of the largest difference, are taken as
-#: linked with it; should the n-grams say otherwise, they are compared with the whole group after all.
-SURE = 0.8
+#: Members of a group that one task compares at a time, by their sketches and by their n-grams.
+BLOCK, SET_BLOCK = 20_000, 2_000
 
 
 def ngram_sets(texts: pa.Array, size: int):
@@ -194,75 +192,69 @@ def folded(sketches: list[bytes]) -> np.ndarray:
     return np.stack(rows).view(np.uint64)
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, percent: int, share: float = 1.0) -> np.ndarray:
-    """Pairs of ``left`` and ``right`` indexes whose sketches allow a link, or differ by at most a ``share`` of what a link allows."""
-    found = [np.empty((2, 0), np.int64)]
-    for i in left:
-        differ = np.bitwise_count(sketches[right] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = right[(100 + percent) * differ <= share * (100 - percent) * (sizes[right] + sizes[i])]
-        found.append(np.stack([np.full(len(near), i), near]))
-    return np.concatenate(found, axis=1)
-
+def spanning_stars(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray] | None, percent: int) -> np.ndarray:
+    """Index pairs that join the first member of each component with its others.
 
-PAIRS = "a long, b long, sure boolean"
+    Members link when their sketches allow it and, where ``sets`` are given, the n-grams confirm it.
+    A member is compared only with those that no component holds yet.
+    """
+    rest, pool, found = np.arange(len(ids)), sketches, [np.empty((2, 0), np.int64)]
+    while len(rest):
+        root, rest, pool = rest[0], rest[1:], pool[1:]
+        queue = [root]
+        while queue and len(rest):
+            at = queue.pop()
+            differ = np.bitwise_count(pool ^ sketches[at]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (sizes[rest] + sizes[at])
+            if sets is not None:
+                for i in np.flatnonzero(near):
+                    common = int(member(sets[at], sets[rest[i]]).sum())
+                    near[i] = 100 * common >= percent * (sizes[at] + sizes[rest[i]] - common)
+            if near.any():
+                queue.extend(rest[near])
+                found.append(np.stack([np.full(near.sum(), root), rest[near]]))
+                rest, pool = rest[~near], pool[~near]
+    return np.concatenate(found, axis=1)
 
 
-def sketched_pairs(stars: DataFrame, nodes: DataFrame, percent: int, visitors: DataFrame | None = None) -> DataFrame:
-    """Pairs ``a``, ``b`` of group members that need verification, ``sure`` when ``a`` is the leader and ``b`` close to it.
+def linked_members(groups: DataFrame, facts: DataFrame, percent: int, size: int) -> DataFrame:
+    """``a`` and ``b``: pairs with the same components as all links inside the ``groups``.
 
-    Members close to their leader need no comparison among each other. Every other member, or
-    each of the given ``visitors`` (``leader`` and ``node``), is compared with the whole group. A large
-    group is dealt into blocks that all hold the leader, and what is compared with the group visits every block.
+    ``groups`` has a ``leader`` and each other ``node`` once. ``facts`` has a node's ``n_shingles`` and
+    ``sketch``, or its ``grams``, which decide exactly. A group of more than ``size`` members is dealt
+    into blocks that all hold the leader; members that did not reach it there visit every block.
     """
-    sized = stars.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    held = (stars.join(sized, "leader").select("leader", F.pmod(F.xxhash64("member"), F.col("blocks")).alias("block"), "blocks", F.col("member").alias("node"))
-            .unionByName(sized.select("leader", blocks, "blocks", F.col("leader").alias("node")))
-            .join(nodes, "node").withColumn("guest", F.lit(False)))
+    exact = "grams" in facts.columns
+    sized = groups.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    place = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    held = (groups.join(sized, "leader").select("leader", "node", place("blocks").alias("block"))
+            .unionByName(sized.select("leader", F.col("leader").alias("node"), numbers("blocks").alias("block"))))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, sizes, guest = table["node"].to_numpy(), table["n_shingles"].to_numpy(), table["guest"].to_numpy().astype(bool)
-        sketches, here = folded(table["sketch"].to_pylist()), np.flatnonzero(~guest)
-        pairs, sure = close_pairs(np.flatnonzero(guest), here, sketches, sizes, percent), np.empty((2, 0), np.int64)
-        if not guest.any():
-            top = np.flatnonzero(ids == table["leader"][0].as_py())[:1]
-            sure = close_pairs(top, here, sketches, sizes, percent, SURE)
-            rest = np.setdiff1d(here, np.append(sure[1], top))
-            pairs = close_pairs(rest, here, sketches, sizes, percent)
-        every = np.concatenate([sure, pairs], axis=1)
-        flags, keep = np.arange(every.shape[1]) < sure.shape[1], ids[every[0]] != ids[every[1]]
-        return pa.table({"a": ids[every[0]][keep], "b": ids[every[1]][keep], "sure": flags[keep]})
-
-    def meeting(guests: DataFrame) -> DataFrame:
-        visits = guests.join(sized, "leader").select("leader", blocks, "blocks", "node").join(nodes, "node").withColumn("guest", F.lit(True))
-        return held.unionByName(visits.select(held.columns)).groupBy("leader", "block").applyInArrow(compare, PAIRS)
-
-    if visitors is not None:
-        return meeting(visitors)
-    first = held.groupBy("leader", "block").applyInArrow(compare, PAIRS)
-    if sized.where("blocks > 1").isEmpty():
+        table = table.sort_by("node")
+        ids, sets = table["node"].to_numpy(), None
+        if exact:
+            sets = [np.frombuffer(grams, np.uint64) for grams in table["grams"].to_pylist()]
+            sizes, sketches = np.array([len(grams) for grams in sets]), folded([bit_sketch(grams) for grams in sets])
+        else:
+            sizes, sketches = table["n_shingles"].to_numpy(), folded(table["sketch"].to_pylist())
+        a, b = ids[spanning_stars(ids, sizes, sketches, sets, percent)]
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    def meet(members: DataFrame) -> DataFrame:
+        return members.join(facts, "node").groupBy("leader", "block", "visit").applyInArrow(compare, "a long, b long")
+
+    first = meet(held.withColumn("visit", F.lit(0).cast("long")))
+    large = sized.where("blocks > 1")
+    if large.isEmpty():
         return first
-    first = materialize(first, "ngram-pairs")
-    large = stars.join(sized.where("blocks > 1").select("leader"), "leader")
-    close = first.where("sure").select(F.col("a").alias("leader"), F.col("b").alias("member"))
-    return first.unionByName(meeting(large.join(close, ["leader", "member"], "left_anti").select("leader", F.col("member").alias("node"))))
-
-
-def verified(pairs: DataFrame, docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
-    """``pairs`` with ``linked``, decided on the sets themselves."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
-    sets = materialize(packed_sets(docs.select(key, text).join(nodes, F.col(key) == F.col("_node"), "left_semi"), text, key, size).dropDuplicates(["node"]), "ngram-hashes")
-
-    def run(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            common = int(member(a, b).sum())
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pa.array(out, pa.bool_())
-
-    return (pairs.join(sets.toDF("a", "_left"), "a").join(sets.toDF("b", "_right"), "b")
-            .select("a", "b", "sure", F.arrow_udf(run, "boolean")("_left", "_right").alias("linked")))
+    first = materialize(first, "ngram-links")
+    far = groups.join(large, "leader").join(first.toDF("leader", "node"), ["leader", "node"], "left_anti")
+    visits = far.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / size).alias("visits"))
+    hosts = held.join(visits, "leader").select("leader", "node", "block", numbers("visits").alias("visit"))
+    guests = far.join(visits, "leader").select("leader", "node", numbers("blocks").alias("block"), place("visits").alias("visit"))
+    return first.unionByName(meet(hosts.unionByName(guests)))
 
 
 def join_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -282,15 +274,11 @@ def join_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", siz
                         .select(F.least("_leader", "_member").alias("leader"), F.greatest("_leader", "_member").alias("member"))
                         .where("leader != member").distinct(), "ngram-stars")
     nodes = (filled.join(classes, "digest").where("doc_id = node").select("node", "n_shingles", "sketch").dropDuplicates(["node"]))
-    one_way = lambda pairs: pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("sure").alias("sure"))
-    pairs = materialize(one_way(sketched_pairs(stars, nodes, percent)), "ngram-pairs")
-    checked = materialize(verified(pairs, docs, text, key, size, percent), "ngram-links")
-    links = checked.where("linked")
-    missed = checked.where("sure and not linked").select(F.col("a").alias("leader"), F.col("b").alias("node"))
-    if not missed.isEmpty():
-        more = materialize(one_way(sketched_pairs(stars, nodes, percent, missed)), "ngram-pairs")
-        links = links.unionByName(verified(more, docs, text, key, size, percent).where("linked"))
-    links = links.select("a", "b")
+    possible = linked_members(stars.toDF("leader", "node"), nodes, percent, BLOCK)
+    families = materialize(connected_components(possible, "a", "b"), "ngram-families")
+    sets_of = packed_sets(docs.select(key, text).join(families.select(F.col("node").alias("_node")), F.col(key) == F.col("_node"), "left_semi"), text, key, size)
+    members = families.where("node != component").select(F.col("component").alias("leader"), "node")
+    links = linked_members(members, materialize(sets_of.dropDuplicates(["node"]), "ngram-hashes"), percent, SET_BLOCK)
     same = node_of.where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(links.unionByName(same), "a", "b")
     return (sets.join(groups, sets["doc_id"] == groups["node"], "left")
