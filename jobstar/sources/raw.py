@@ -111,6 +111,19 @@ def valid_snapshots(catalog: DataFrame) -> DataFrame:
                          F.col("modified_at").alias("arrived_at"))
 
 
+def envelope_elements(envelopes: DataFrame, *more: Column) -> DataFrame:
+    """``path``, ``more`` columns of the envelope, ``pos`` and ``element``, the JSON text of every element of a usable envelope's postings.
+
+    Only a document with a postings array yields elements. The outer explode keeps the
+    optimizer from inferring a filter on the parsed array, which it would push below the
+    projection and so parse every multi-megabyte body again; rows without an element
+    are dropped after the explode instead.
+    """
+    parsed = envelopes.select("path", *more, _only(F.from_json(_wrapped(F.col("body")), ENVELOPES))["postings"].alias("postings"))
+    return (parsed.select(*parsed.columns[:-1], F.posexplode_outer("postings").alias("pos", "element"))
+            .where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("long")))
+
+
 def envelope_postings(envelopes: DataFrame) -> DataFrame:
     """Postings of every usable envelope, one row per array element, in array order.
 
@@ -118,19 +131,18 @@ def envelope_postings(envelopes: DataFrame) -> DataFrame:
     type (``seniority`` as plain text, ``salary.from`` as text) reads as null while the
     rest of the posting is kept. Non-ASCII text is decoded whatever its escaping.
     """
-    # Only a document with a postings array yields elements. The outer explode keeps the
-    # optimizer from inferring a filter on the parsed array, which it would push below the
-    # projection and so parse every multi-megabyte body again; rows without an element
-    # are dropped after the explode instead.
-    parsed = envelopes.select("path", _only(F.from_json(_wrapped(F.col("body")), ENVELOPES))["postings"].alias("postings"))
-    elements = (parsed.select(F.col("path").alias("snapshot_path"), path_time("path").alias("snapshot_ts"),
-                              F.col("path").alias("source"), F.posexplode_outer("postings").alias("pos", "element"))
-                .where(F.col("pos").isNotNull() & F.col("snapshot_ts").isNotNull()))
-    parsed = elements.select("snapshot_path", "snapshot_ts", F.col("pos").cast("long").alias("pos"),
-                             "source", F.from_json("element", TYPED_POSTING).alias("p"))
+    parsed = (envelope_elements(envelopes, path_time("path").alias("snapshot_ts")).where(F.col("snapshot_ts").isNotNull())
+              .select(F.col("path").alias("snapshot_path"), "snapshot_ts", "pos", F.col("path").alias("source"),
+                      F.from_json("element", TYPED_POSTING).alias("p")))
     return parsed.select("snapshot_path", "snapshot_ts", "pos", "source", *_typed_fields("p"))
 
 
+def typed_lines(lines: DataFrame, line: str, *keep: str) -> DataFrame:
+    """``keep``, ``pos`` and the posting fields of JSON Lines texts in column ``line``."""
+    schema = T.StructType([T.StructField("pos", T.LongType()), *TYPED_POSTING.fields])
+    return lines.select(*keep, F.from_json(line, schema).alias("p")).select(*keep, "p.pos", *_typed_fields("p"))
+
+
 def complete_folders(landed: DataFrame) -> DataFrame:
     """JSON Lines snapshot folders whose ``_SUCCESS`` marker has landed, with their time.
 
