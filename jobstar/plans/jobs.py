@@ -538,3 +538,9 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def salary_model(spark: SparkSession, folder: str) -> DataFrame:
     from jobstar.plans.models import salary_model as run
     return run(_marts(_tables(spark, folder)))
+
+
+def salary_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the salary estimates per category, beside a naive estimate."""
+    from jobstar.plans.models import salary_model_accuracy as run
+    return run(salary_model(spark, folder))

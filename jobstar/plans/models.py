@@ -10,12 +10,14 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer,
+from pyspark.ml.feature import (FeatureHasher, HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobstar.session import materialize
+
 HASH_FEATURES = 1 << 14
 # Jobs whose MD5(job_id) starts with one of these hex digits are held out for evaluation.
 HOLDOUT_PREFIXES = ["0", "1", "2"]
@@ -35,13 +37,13 @@ def job_features(marts: Mapping[str, DataFrame]) -> DataFrame:
             .groupBy("job_id").agg(F.concat_ws(" | ", F.collect_list("requirement_name")).alias("req_text")))
     cats = marts["dim_categories"].select("category_id", "category_name")
     sen = marts["dim_seniority"].select("seniority_id", "seniority_level")
-    sal = marts["dim_salary_ranges"].select("salary_id", "salary_from", "salary_currency")
+    sal = marts["dim_salary_ranges"].select("salary_id", "salary_from", "salary_type", "salary_currency")
     jobs = (marts["fct_jobs"].where(F.col("job_id").isNotNull())
             .join(cats, "category_id", "left").join(sen, "seniority_id", "left").join(sal, "salary_id", "left")
             .join(reqs, "job_id", "left"))
     text = F.concat_ws(" ", F.coalesce(F.col("title"), F.lit("")), F.coalesce(F.col("req_text"), F.lit("")))
     return jobs.select("job_id", "title", "category_name", "seniority_level", "city", "salary_from",
-                       "salary_currency", text.alias("text"))
+                       "salary_type", "salary_currency", text.alias("text"))
 
 
 def _text_stages(prefix: str = "") -> list:
@@ -77,27 +79,39 @@ def category_classifier(marts: Mapping[str, DataFrame], requested: DataFrame) ->
 def salary_model(marts: Mapping[str, DataFrame], currency: str = "PLN") -> DataFrame:
     """Expected lower salary bound from category, seniority, city and requirements.
 
-    Fitted on the logarithm of positive ``currency`` salaries (held-out jobs excluded),
-    so a few outliers do not pull every estimate; returns for every non-null job id the
-    published bound (null when none) and the estimate.
+    Fitted on the logarithm of all positive salaries but those of held-out jobs, so a few
+    outliers do not pull every estimate. Currency and salary type are features: an estimate
+    is in the job's own ones, or in ``currency`` where a job names none. Returns for every
+    non-null job id the published bound (null when none) and the estimate.
     """
     feats = job_features(marts).withColumn("holdout", holdout_flag())
-    for c in ["category_name", "seniority_level", "city"]:
-        feats = feats.withColumn(c, F.coalesce(F.col(c), F.lit("(none)")))
-    published = (F.col("salary_currency") == currency) & (F.col("salary_from") > 0)
-    feats = (feats.withColumn("published", F.coalesce(published, F.lit(False)))
-             .withColumn("log_salary", F.when(F.col("published"), F.log(F.col("salary_from")))))
-    train = feats.where(F.col("published") & ~F.col("holdout"))
-    cats = ["category_name", "seniority_level", "city"]
-    stages = ([StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-              + [OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                               handleInvalid="keep")]
-              + _text_stages()
-              + [VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["tfidf"], outputCol="features"),
-                 LinearRegression(featuresCol="features", labelCol="log_salary", regParam=0.01,
-                                  elasticNetParam=0.0, maxIter=50)])
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(feats)
-    return scored.select("job_id", F.lit(currency).alias("currency"),
-                         F.when(F.col("published"), F.col("salary_from")).alias("published_from"),
-                         F.exp(F.col("prediction")).alias("predicted_from"), "published", "holdout")
+    feats = (feats.withColumn("published", F.coalesce(F.col("salary_from") > 0, F.lit(False)))
+             .withColumn("currency", F.when(F.col("published"), F.col("salary_currency")).otherwise(F.coalesce("salary_currency", F.lit(currency))))
+             .withColumn("pay", F.concat_ws(" ", "currency", "salary_type"))
+             .withColumn("log_salary", F.when(F.col("published"), F.log("salary_from"))))
+    named = ["category_name", "seniority_level", "city", "currency", "salary_type", "pay"]
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=named, outputCol="named", numFeatures=HASH_FEATURES), *_text_stages(),
+        VectorAssembler(inputCols=["named", "tfidf"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="log_salary", regParam=0.01, elasticNetParam=0.0, maxIter=50),
+    ]).fit(feats.where("published and not holdout"))
+    return model.transform(feats).select("job_id", "category_name", "currency", "salary_type",
+                                         F.when(F.col("published"), F.col("salary_from")).alias("published_from"),
+                                         F.exp("prediction").alias("predicted_from"), "published", "holdout")
+
+
+def salary_model_accuracy(estimates: DataFrame) -> DataFrame:
+    """Median relative error of ``salary_model`` on held-out jobs, per category.
+
+    ``baseline_error`` is that of the median salary of the learning jobs with the same currency
+    and type, over the held-out jobs that have one. The model passes where its error is at
+    most three quarters of it.
+    """
+    published = materialize(estimates.where("published"), "salary-estimates")
+    usual = (published.where("not holdout").groupBy(F.col("currency").alias("_currency"), F.col("salary_type").alias("_type"))
+             .agg(F.percentile("published_from", 0.5).alias("usual")))
+    held_out = published.where("holdout").join(
+        usual, F.col("currency").eqNullSafe(F.col("_currency")) & F.col("salary_type").eqNullSafe(F.col("_type")), "left")
+    error = lambda estimate: F.percentile(F.abs(F.col(estimate) - F.col("published_from")) / F.col("published_from"), 0.5)
+    return held_out.groupBy("category_name").agg(F.count(F.lit(1)).alias("jobs"), error("predicted_from").alias("median_error"),
+                                                 error("usual").alias("baseline_error"))
