@@ -19,7 +19,7 @@ from jobstar.functions.keys import surrogate_key
 from jobstar.functions.nested import first_city, first_seniority
 from jobstar.functions.paths import OBJECT_TIME, batch_time_text, path_time, snapshot_prefix
 from jobstar.operators import ids, quality, selection, star
-from jobstar.operators.dedup import dedup_keep_first, latest_by_id, latest_per_job, lowest_pos_per_job
+from jobstar.operators.dedup import dedup_keep_first, keep_first, latest_by_id, latest_per_job, lowest_pos_per_job
 from jobstar.operators.flatten import flatten_structs
 from jobstar.plans import batch as batchlib
 from jobstar.plans import graph, reports, similarity
@@ -33,7 +33,7 @@ from jobstar.sources.raw import (classify_landed, envelope_postings, envelope_st
                                  raw_snapshot_scan as scan_rows, valid_snapshots)
 from jobstar.session import checkpoint_root, fresh_folder
 from jobstar.sources.landing import land_envelopes, read_landed
-from jobstar.sources.tables import RawTables, raw_tables
+from jobstar.sources.tables import RawTables, raw_tables, replace_table
 from jobstar.streaming import snapshots as streams
 
 
@@ -544,3 +544,21 @@ def salary_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of the salary estimates per category, beside a naive estimate."""
     from jobstar.plans.models import salary_model_accuracy as run
     return run(salary_model(spark, folder))
+
+
+# ---------------------------------------------------------------- history and pay
+
+def job_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the flat table of all jobs for the report tool, in place of the previous one; read back."""
+    t = _tables(spark, folder)
+    return replace_table(reports.job_report_table(_marts(t), t.requested_categories), os.path.join(checkpoint_root(spark), "job-report"))
+
+
+def job_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every job over all valid snapshots."""
+    return reports.job_history(keep_first(_batch(_tables(spark, folder)).jobs, ["snapshot_path", "job_id"], ["pos"]))
+
+
+def requirement_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """How far jobs asking for each requirement pay above or below comparable jobs."""
+    return reports.requirement_pay(_marts(_tables(spark, folder)))

@@ -231,3 +231,53 @@ def requirement_heavy_hitters(mentions: DataFrame, share: float = 0.01) -> DataF
     counts = mentions.groupBy("requirement_name").agg(F.count(F.lit(1)).alias("mentions"))
     total = mentions.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("mentions") >= F.lit(share) * total)
+
+
+def job_report_table(marts: Mapping[str, DataFrame], requested: DataFrame) -> DataFrame:
+    """Every job of the fact table with names instead of keys, and its sorted list of requirement names."""
+    labels = requested.groupBy(F.col("category").alias("category_name")).agg(F.min("label").alias("category_label"))
+    names = marts["dim_requirements"].where(F.col("requirement_name").isNotNull()).select("requirement_id", "requirement_name")
+    lists = (_bridge_pairs(marts).join(names, "requirement_id")
+             .groupBy("job_id").agg(F.array_sort(F.collect_set("requirement_name")).alias("requirements")))
+    found = marts["fct_jobs"]
+    for dimension, key in [("dim_companies", "company_id"), ("dim_categories", "category_id"),
+                           ("dim_seniority", "seniority_id"), ("dim_salary_ranges", "salary_id")]:
+        found = found.join(marts[dimension].drop("scraped_at"), key, "left")
+    return (found.join(labels, "category_name", "left").join(lists, "job_id", "left")
+            .select("job_id", "title", "reference", "company_name", "category_name", "category_label", "seniority_level",
+                    *SALARY_PARTS, "city", F.coalesce("requirements", F.array().cast("array<string>")).alias("requirements"), "scraped_at"))
+
+
+def job_history(listings: DataFrame) -> DataFrame:
+    """One row per version of a job: an unbroken series of listings with the same fields.
+
+    ``listings`` has at most one row per job and ``snapshot_path``. Snapshots that do not list a job
+    break no series, and fields that come back later make a new version.
+    """
+    state = ["company_name", "title", "category", "seniority", "reference", *SALARY_PARTS, "city"]
+    in_time = Window.partitionBy("job_id").orderBy("scraped_at", "snapshot_path")
+    fields = F.struct(*state)
+    marked = listings.where(F.col("job_id").isNotNull()).select(
+        "job_id", "scraped_at", "snapshot_path", *state, F.lead("scraped_at").over(in_time).alias("next"),
+        (~fields.eqNullSafe(F.lag(fields).over(in_time))).cast("long").alias("changed"))
+    return (marked.withColumn("version", F.sum("changed").over(in_time))
+            .groupBy("job_id", "version", *state)
+            .agg(F.min("scraped_at").alias("valid_from"), F.max("scraped_at").alias("last_seen"), F.max_by("next", F.struct("scraped_at", "snapshot_path")).alias("valid_to"))
+            .select("job_id", "version", "valid_from", "valid_to", "last_seen", *state))
+
+
+def requirement_pay(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per requirement, the median pay of its jobs relative to comparable jobs.
+
+    Comparable jobs share category, seniority, currency and salary type. A ratio of 1.1
+    means a tenth above their median.
+    """
+    peers = ["category_id", "seniority_id", "salary_currency", "salary_type"]
+    jobs = (marts["fct_jobs"].where(F.col("job_id").isNotNull()).join(marts["dim_salary_ranges"].drop("scraped_at"), "salary_id")
+            .where("salary_from > 0").select("job_id", "salary_from", F.struct(*peers).alias("peers")))
+    usual = jobs.groupBy(F.col("peers").alias("_peers")).agg(F.percentile("salary_from", 0.5).alias("usual"))
+    paid = jobs.join(usual, F.col("peers").eqNullSafe(F.col("_peers"))).select("job_id", (F.col("salary_from") / F.col("usual")).alias("ratio"))
+    names = marts["dim_requirements"].groupBy("requirement_id").agg(F.min("requirement_name").alias("requirement_name"))
+    return (_bridge_pairs(marts).distinct().join(paid, "job_id")
+            .groupBy("requirement_id").agg(F.count(F.lit(1)).alias("jobs"), F.percentile("ratio", 0.5).alias("pay_ratio"))
+            .join(names, "requirement_id", "left").select("requirement_id", "requirement_name", "jobs", "pay_ratio"))
