@@ -31,7 +31,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without chunks of lines that another one keeps; a text can become empty."""
+    """All documents, without runs of lines that another one keeps; a text can become empty."""
     found = dedup_lines(docs, counts="_line_counts")
     return _with_text(found, F.col("text")).select(*docs.columns)
 

@@ -34,7 +34,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the multi-line chunks that another document keeps."""
+    """Every document without the runs of lines that another document keeps."""
     return dedup_lines(table(spark, folder, "documents")).select("doc_id", "line_counts.*", "text")
 
 
