@@ -4,18 +4,22 @@ Every text starts a worklist. A layer is scanned, then everything in it that dec
 further layer, until nothing new decodes. Matches in a decoded layer are mapped back to the
 characters of the original text that hold them. A layer equal to one of the layers around it
 is a cycle and is not opened again.
+
+Base64 is read on over line ends. What does not decode from its first character, such as one
+that follows a URL path, is tried again after each separator. Compressed data within compressed
+data is opened until no known header is left.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
-import gzip
 import html
 import lzma
 import re
 import zlib
+from bisect import bisect_left, bisect_right
+from functools import partial
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -30,9 +34,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_VALUE = 12
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-MAGIC = {b"\x1f\x8b": gzip.decompress, b"BZh": bz2.decompress, b"\xfd7zXZ": lzma.decompress, b"x\x01": zlib.decompress,
-         b"x\x9c": zlib.decompress, b"x\xda": zlib.decompress, b"x^": zlib.decompress}
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_BREAKS = re.compile(r"[/_-]|\r?\n[\x20\t]*")
+STANDARD = str.maketrans("-_", "+/")
+#: Base64 characters that must be there and bytes that must be readable, of which a cut character can lack three.
+LEAST_CODED, LEAST_READABLE = 16, 9
+INFLATE = partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
+MAGIC = {b"\x1f\x8b": INFLATE, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor,
+         b"x\x01": INFLATE, b"x\x9c": INFLATE, b"x\xda": INFLATE, b"x^": INFLATE}
 REDACTED = "[secret]"
 SCAN_TYPE = "n_assign long, n_access long, n_hex long, base array<string>, spans array<string>, redacted string"
 
@@ -63,6 +72,49 @@ def _unescape(piece: str) -> str | None:
         return None
 
 
+def _decoded(body: str) -> bytes:
+    """Bytes of base64 without padding; a last character that fills no byte is left out."""
+    body = body[:-1] if len(body) % 4 == 1 else body
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _readable(raw: bytes) -> str:
+    """The text that ``raw`` starts with, up to the first byte that is none."""
+    try:
+        text = raw.decode()
+    except UnicodeDecodeError as error:
+        text = raw[:error.start].decode()
+    return text[:next((i for i, c in enumerate(text) if not (c.isprintable() or c in "\t\r\n")), len(text))]
+
+
+def _expanded(raw: bytes) -> tuple[bytes, int]:
+    """Content of the compressed streams that ``raw`` starts with, and how many bytes they take."""
+    parts, rest = [], raw
+    while opener := next((opener for magic, opener in MAGIC.items() if rest.startswith(magic)), None):
+        stream = opener()
+        try:
+            part = stream.decompress(rest)
+        except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+            break
+        if not stream.eof:
+            break
+        parts.append(part)
+        rest = stream.unused_data
+    return b"".join(parts), len(raw) - len(rest)
+
+
+def _opened(raw: bytes) -> tuple[str, int]:
+    """Text behind all compressed layers of ``raw``, and how many bytes of it the outermost takes; 0 if it is not compressed."""
+    inner, taken = _expanded(raw)
+    seen, used = {raw}, taken
+    while used and inner not in seen:
+        seen.add(inner)
+        further, used = _expanded(inner)
+        inner = further if used else inner
+    text = _readable(inner)
+    return (text if len(text.encode()) == len(inner) else ""), taken
+
+
 class Layer:
     """A decoded text and, for each character, the range of the original text it came from."""
 
@@ -94,27 +146,38 @@ class Layer:
     def _base64(self, chain):
         for match in BASE64.finditer(self.text):
             low, high = match.span()
-            body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-            if len(body) % 4 == 1:
-                continue
-            try:
-                raw = base64.b64decode(body + "=" * (-len(body) % 4))
-                opened = next((opener(raw) for magic, opener in MAGIC.items() if raw.startswith(magic)), None)
-                text = (raw if opened is None else opened).decode()
-            except (binascii.Error, UnicodeDecodeError, OSError, EOFError, zlib.error, lzma.LZMAError, ValueError):
-                continue
-            if not text or not all(c.isprintable() or c in "\t\r\n" for c in text):
-                continue
-            if opened is not None:
-                yield Layer(text, [self.starts[low]] * len(text), [self.ends[high - 1]] * len(text), chain)
-                continue
-            starts, ends, byte = [], [], 0
-            for char in text:
-                size = len(char.encode())
-                starts.append(self.starts[low + byte * 4 // 3])
-                byte += size
-                ends.append(self.ends[min(high, low + -(-byte * 4 // 3)) - 1])
-            yield Layer(text, starts, ends, chain)
+            stop = low + len(match[0].rstrip("="))
+            places = [i for i in range(low, stop) if self.text[i] not in "\r\n\t\x20"] if "\n" in match[0] else range(low, stop)
+            body = "".join(self.text[i] for i in places).translate(STANDARD) if "\n" in match[0] else self.text[low:stop].translate(STANDARD)
+            begins = [0, *(bisect_left(places, m.end()) for m in BASE64_BREAKS.finditer(self.text, low, stop))]
+            done = 0
+            for at in begins:
+                if at < done or len(body) - at < LEAST_CODED:
+                    continue
+                head = _decoded(body[at:at + LEAST_CODED])
+                packed = head.startswith(tuple(MAGIC))
+                if not packed and len(_readable(head).encode()) < LEAST_READABLE:
+                    continue
+                raw = _decoded(body[at:])
+                text, taken = _opened(raw) if packed else ("", 0)
+                if taken:
+                    done = min(len(body), at + -(-taken * 4 // 3))
+                    end = high if done == len(body) else places[done - 1] + 1
+                    if text:
+                        yield Layer(text, [self.starts[places[at]]] * len(text), [self.ends[end - 1]] * len(text), chain)
+                    continue
+                text = _readable(raw)
+                if len(text.encode()) < LEAST_READABLE:
+                    continue
+                starts, ends, byte = [], [], 0
+                for char in text:
+                    starts.append(self.starts[places[at + byte * 4 // 3]])
+                    byte += len(char.encode())
+                    done = min(len(body), at + -(-byte * 4 // 3))
+                    ends.append(self.ends[places[done - 1]])
+                yield Layer(text, starts, ends, chain)
+                if done < len(body) - 1:  # its last characters can already belong to what follows
+                    done = max(at + 1, begins[bisect_right(begins, done) - 1])
 
 
 def scan(text: str) -> tuple[list[Span], list[Span]]:
