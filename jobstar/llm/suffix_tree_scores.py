@@ -5,7 +5,8 @@ successors coincide far more often than words do in general; otherwise the short
 applies. A kept state shares its probability between successors seen at least twice and the
 general distribution. The counts grow with the corpus and are never held in one place:
 documents are grouped into chunks, chunks send the hashed words and word pairs they hold to
-buckets, and buckets sum them and answer each chunk with the counts it needs.
+buckets, and buckets sum them and answer each chunk with the counts it needs. Of the chunks that
+hold a repeated pair, one adds it to the totals of its context.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ DIVERGENCE = 4.0
 #: Share of a repeated successor's probability that goes to the general distribution.
 DISCOUNT = 0.2
 HALF = np.uint64(32)
-#: The successors of one context are counted in up to so many places.
-SPLIT = np.uint64(16)
 #: Steps in which the share of repeated successors is sent.
 SHARES = 65535
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -45,9 +44,9 @@ def tokens(texts: pa.Array):
 
 
 def pair_keys(row: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of every token with a word before it, and a key whose upper half names that word."""
+    """Index of every token with a word before it, and a key for the two words."""
     at = np.flatnonzero(row[1:] == row[:-1]) + 1
-    return at, (token[at - 1] >> HALF << HALF) | (mix(token[at]) >> HALF)
+    return at, mix(token[at - 1] + mix(token[at]))
 
 
 def _counted(trained: np.ndarray, texts: pa.Array, pairs: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +97,7 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
     def send(pairs: bool):
         def run(table: pa.Table) -> pa.Table:
             keys, counts = _counted(table["_trained"].to_numpy(), table["_text"].combine_chunks(), pairs)
-            bucket = (mix((keys >> HALF) + (keys % SPLIT << HALF)) if pairs else keys >> HALF) % spread
-            return packed_rows(bucket.astype(np.int64), buckets, table["chunk"][0].as_py(), keys, counts.astype(np.uint32))
+            return packed_rows(((keys >> HALF) % spread).astype(np.int64), buckets, table["chunk"][0].as_py(), keys, counts.astype(np.uint32))
         return run
 
     def pair_counts(table: pa.Table) -> tuple[np.ndarray, ...]:
@@ -119,12 +117,33 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
                 rows.append({"bucket": 2, "chunk": chunk, "keys": squeeze(keys[tell]), "counts": squeeze(every[tell].astype(np.uint32)), "extra": b""})
         return pa.Table.from_pylist(rows, SCHEMA)
 
-    def contexts(table: pa.Table) -> pa.Table:
-        """Per context: how many of its successors are repeated ones, and how often two coincide."""
-        _, _, known, sums = pair_counts(table)
+    def name_pairs(table: pa.Table) -> pa.Table:
+        """Every repeated pair with its count, to one of the chunks that hold it."""
+        keys, _, known, sums = pair_counts(table)
+        _, first = np.unique(keys, return_index=True)
         again = sums > 1
-        keys, mass, same = summed(known[again] >> HALF, sums[again].astype(np.float64), (sums * (sums - 1.0))[again])
-        return packed_rows((keys % spread).astype(np.int64), buckets, -1, keys << HALF, mass.astype(np.float32), same.astype(np.float32))
+        sizes = [len(x) // 8 for x in table["keys"].to_pylist()]
+        holder = np.repeat(np.arange(len(sizes)), sizes)[first[again]]
+        rows = []
+        for i, chunk in enumerate(table["chunk"].to_pylist()):
+            if (own := holder == i).any():
+                rows.append({"bucket": 0, "chunk": chunk, "keys": squeeze(known[again][own]), "counts": squeeze(sums[again][own].astype(np.uint32)), "extra": b""})
+        return pa.Table.from_pylist(rows, SCHEMA)
+
+    def contexts(texts: pa.Table, named: pa.Table) -> pa.Table:
+        """Per context: how many of its successors are repeated ones, and how often two coincide."""
+        keys, counts = unpacked(named, "keys", np.uint64), unpacked(named, "counts", np.uint32).astype(np.float64)
+        if not len(keys):
+            return SCHEMA.empty_table()
+        order = np.argsort(keys)
+        keys, counts, before = keys[order], counts[order], np.empty(len(keys), np.uint64)
+        for _, _, row, token in tokens(texts["_text"].combine_chunks()):
+            later, found = pair_keys(row, token)
+            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            held = keys[at] == found
+            before[at[held]] = token[later[held] - 1]
+        context, mass, same = summed(before, counts, counts * (counts - 1))
+        return packed_rows(((context >> HALF) % spread).astype(np.int64), buckets, -1, context, mass.astype(np.float32), same.astype(np.float32))
 
     def answer_words(table: pa.Table) -> pa.Table:
         """To each chunk: counts of its words and, for kept contexts, the share of repeated successors."""
@@ -134,8 +153,8 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
         context, mass, same = summed(unpacked(told, "keys", np.uint64), unpacked(told, "counts", np.float32).astype(np.float64), unpacked(told, "extra", np.float32).astype(np.float64))
         share = np.zeros(len(known))
         if len(context):
-            at = np.minimum(np.searchsorted(context, known >> HALF << HALF), len(context) - 1)
-            kept = (context[at] == known >> HALF << HALF) & (sums > 1)
+            at = np.minimum(np.searchsorted(context, known), len(context) - 1)
+            kept = (context[at] == known) & (sums > 1)
             kept &= same[at] >= DIVERGENCE * coincide * sums * (sums - 1.0)
             share[kept] = np.minimum(1.0, mass[at][kept] / sums[kept])
         rows = []
@@ -185,6 +204,7 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
 
     chunks = source.groupBy("chunk")
     pairs = chunks.applyInArrow(send(True), PACKED).groupBy("bucket")
-    asked = chunks.applyInArrow(send(False), PACKED).unionByName(pairs.applyInArrow(contexts, PACKED))
+    asked = chunks.applyInArrow(send(False), PACKED).unionByName(
+        chunks.cogroup(pairs.applyInArrow(name_pairs, PACKED).groupBy("chunk")).applyInArrow(contexts, PACKED))
     answers = asked.groupBy("bucket").applyInArrow(answer_words, PACKED).unionByName(pairs.applyInArrow(answer_pairs, PACKED))
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)
