@@ -120,14 +120,19 @@ def windows(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray,
     return first, RangeHash(hashes).of(first, first + size)
 
 
-def covered(first: np.ndarray, size: int, total: int) -> np.ndarray:
-    """Which of ``total`` positions lie in a window of ``size`` starting at one of ``first``."""
+def covered_ranges(start: np.ndarray, end: np.ndarray, total: int) -> np.ndarray:
+    """Which of ``total`` positions lie in one of the given ranges."""
     change = np.zeros(total + 1, np.int64)
-    np.add.at(change, first, 1)
-    np.add.at(change, first + size, -1)
+    np.add.at(change, start, 1)
+    np.add.at(change, end, -1)
     return np.cumsum(change[:-1]) > 0
 
 
+def covered(first: np.ndarray, size: int, total: int) -> np.ndarray:
+    """Which of ``total`` positions lie in a window of ``size`` starting at one of ``first``."""
+    return covered_ranges(first, first + size, total)
+
+
 def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Which of ``values`` occur in the sorted array ``ordered``."""
     if not len(ordered):
@@ -146,3 +151,18 @@ def repeated(values: np.ndarray) -> np.ndarray:
     twice[order[1:][same]] = True
     twice[order[:-1][same]] = True
     return twice
+
+
+def joined_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """The given words of each row joined by one space."""
+    more = np.flatnonzero(row[1:] == row[:-1])
+    text = data.copy()
+    text[end[more]] = 32
+    stop = end.copy()
+    stop[more] += 1
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, start, 1)
+    np.add.at(change, stop, -1)
+    lengths = np.bincount(row, stop - start, minlength=rows).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.StringArray.from_buffers(rows, pa.py_buffer(offsets.tobytes()), pa.py_buffer(text[np.cumsum(change[:-1]) > 0].tobytes()))

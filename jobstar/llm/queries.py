@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstar.llm.best_fit_packing import pack_documents
+from jobstar.llm.exact_dedup import find_copies
 from jobstar.llm.grid_order_join import link_vectors
 from jobstar.llm.line_dedup import dedup_lines
 from jobstar.llm.ngram_join import join_documents
@@ -90,3 +91,20 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and verdict of every document."""
     return judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which one of those with equal text stays."""
+    found = find_copies(table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256"))
+
+
+def run_columns(found: DataFrame) -> DataFrame:
+    """Per document: number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("_longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"), F.col("_longest.length"),
+                    (-F.col("_longest.period")).alias("period"),
+                    F.floor(1000 * F.col("_longest.length") / -F.col("_longest.period")).cast("long").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))

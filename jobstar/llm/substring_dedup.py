@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstar.llm.arrays import RangeHash, covered, member, mix, slices, utf8, windows, words
+from jobstar.llm.arrays import RangeHash, covered, joined_words, member, mix, slices, utf8, windows, words
 from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, smallest, squeeze, summed, unpacked, unsqueeze
 
 WINDOW = 50
@@ -179,18 +179,3 @@ def dedup_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                .groupBy("bucket").applyInArrow(earlier, PACKED))
     return (chunks.cogroup(smaller.groupBy("chunk"))
             .applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept string"))
-
-
-def joined_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
-    """The given words of each row joined by one space."""
-    more = np.flatnonzero(row[1:] == row[:-1])
-    text = data.copy()
-    text[end[more]] = 32
-    stop = end.copy()
-    stop[more] += 1
-    change = np.zeros(len(data) + 1, np.int32)
-    np.add.at(change, start, 1)
-    np.add.at(change, stop, -1)
-    lengths = np.bincount(row, stop - start, minlength=rows).astype(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.StringArray.from_buffers(rows, pa.py_buffer(offsets.tobytes()), pa.py_buffer(text[np.cumsum(change[:-1]) > 0].tobytes()))
