@@ -68,10 +68,13 @@ def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> Data
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Non-null child values with no equal parent value, with child row counts."""
-    keys = parent.select(F.col(parent_column).alias("_p")).distinct()
-    orphans = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == keys["_p"], "left_anti")
-    return (orphans.groupBy(column).count()
+    """Non-null child values with no equal parent value, with child row counts.
+
+    Rows are counted per value before the join, so a value that fills a tenth of the table is one row there.
+    """
+    keys = parent.select(F.col(parent_column).alias("_p"))
+    counts = child.where(F.col(column).isNotNull()).groupBy(column).count()
+    return (counts.join(keys, F.col(column) == keys["_p"], "left_anti")
             .select(F.col(column).cast("string").alias("value"), F.col("count").alias("rows")))
 
 

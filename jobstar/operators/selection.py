@@ -18,23 +18,25 @@ def category_filter(postings: DataFrame, categories: DataFrame, column: str = "c
 
 
 def newest_postings(scan: DataFrame, n: int = 50) -> DataFrame:
-    """Top-n postings: latest snapshot first, then array order, ranked 1..n.
+    """Top-n postings: latest snapshot first, then array order, ranked 1..n. Copies of a row count once.
 
-    ``orderBy().limit()`` plans as a distributed top-k: each task keeps its n best and
-    only those reach the final merge.
+    The places are chosen first, from three narrow columns, and only their postings are then
+    fetched in full.
     """
-    top = scan.orderBy(F.col("snapshot_ts").desc(), F.col("pos").asc(), F.col("source").asc()).limit(n)
-    # At most n rows remain, so numbering them in one partition is bounded.
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("snapshot_ts").desc(), F.col("pos").asc(), F.col("source").asc())).cast("long"))
-    return ranked
+    place = ["snapshot_ts", "pos", "source"]
+    order = [F.col("snapshot_ts").desc(), F.col("pos").asc(), F.col("source").asc()]
+    top = scan.select(*place).distinct().orderBy(*order).limit(n)
+    # At most n rows remain, so numbering them in one partition and broadcasting them are bounded.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return scan.join(F.broadcast(ranked), place).dropDuplicates(["rank"])
 
 
 def snapshot_quota(scan: DataFrame, snapshots: DataFrame, first_size: int = FIRST_LOAD_SIZE,
                    later_size: int = DAILY_LOAD_SIZE) -> DataFrame:
     """Per snapshot keep the first postings in array order: ``first_size`` for the
     earliest snapshot (empty snapshots count), ``later_size`` for every later one.
-    Positions come from the array, so this is a filter against the earliest time."""
+    Positions come from the array, so this is a filter against the earliest time. Copies of
+    a row are dropped after it, when few rows are left."""
     earliest = snapshots.agg(F.min("snapshot_ts")).scalar()
     quota = F.when(F.col("snapshot_ts") == earliest, F.lit(first_size)).otherwise(F.lit(later_size))
-    return scan.where(F.col("pos") < quota)
+    return scan.where(F.col("pos") < quota).dropDuplicates(["source", "pos"])

@@ -47,21 +47,14 @@ def _stored(t: RawTables) -> DataFrame:
     return dictlib.read_dictionary(t.spark, t.dictionary_path)
 
 
-def _current(t: RawTables) -> tuple[dict[str, DataFrame], StagedBatch]:
-    """Marts and staging of every valid snapshot, computed from the tables as they are now.
+def _batch(t: RawTables, once: bool = False) -> StagedBatch:
+    """Staging of every valid snapshot, from the tables as they are now; ``once`` for jobs that read it a single time."""
+    return stage(t, _stored(t), once=once)
 
-    The marts are plans; only those that a job uses are computed.
-    """
-    batch = stage(t, _stored(t))
-    return martlib.build_marts(batch), batch
 
-
-def _batch(t: RawTables) -> StagedBatch:
-    return stage(t, _stored(t))
-
-
-def _marts(t: RawTables) -> dict[str, DataFrame]:
-    return _current(t)[0]
+def _marts(t: RawTables, once: bool = False, write: bool = False) -> martlib.Marts:
+    """Marts of every valid snapshot, from the tables as they are now. Only those that a job uses are computed."""
+    return martlib.build_marts(_batch(t, once), write)
 
 
 def _snapshots(t: RawTables) -> DataFrame:
@@ -91,13 +84,10 @@ def raw_snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest valid snapshot by path time (ties: later arrival, then path); fails
     when there is none."""
-    t = _tables(spark, folder)
-    top = (_snapshots(t)
-           .orderBy(F.col("snapshot_ts").desc(), F.col("arrived_at").desc(), F.col("snapshot_path").desc())
-           .limit(1).select("snapshot_path", "snapshot_ts", "layout"))
-    if top.isEmpty():
+    top = batchlib.latest_valid_snapshot(_tables(spark, folder))
+    if top is None:
         raise RuntimeError("no valid snapshot has landed")
-    return top
+    return top.select("snapshot_path", "snapshot_ts", "layout")
 
 
 def snapshot_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,13 +125,13 @@ def category_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def newest_postings(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     t = _tables(spark, folder)
-    top = selection.newest_postings(scan_rows(t), n)
+    top = selection.newest_postings(posting_rows(t, distinct=False), n)
     return top.select("rank", "snapshot_ts", "pos", "id", "title")
 
 
 def snapshot_quota(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return selection.snapshot_quota(scan_rows(t), batchlib.usable_snapshots(t)).select("snapshot_ts", "pos", "id")
+    return selection.snapshot_quota(posting_rows(t, distinct=False), batchlib.usable_snapshots(t)).select("snapshot_ts", "pos", "id")
 
 
 def first_city_of_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,11 +176,11 @@ def dedup_keep_first_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 def stg_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return stg_jobs_cols(_batch(_tables(spark, folder)).jobs)
+    return stg_jobs_cols(_batch(_tables(spark, folder), once=True).jobs)
 
 
 def stg_requirements(spark: SparkSession, folder: str) -> DataFrame:
-    return stg_requirements_cols(_batch(_tables(spark, folder)).req)
+    return stg_requirements_cols(_batch(_tables(spark, folder), once=True).req)
 
 
 def stg_job_requirements_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,20 +188,20 @@ def stg_job_requirements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_mention(spark: SparkSession, folder: str) -> DataFrame:
-    return _batch(_tables(spark, folder)).req.first
+    return _batch(_tables(spark, folder), once=True).first
 
 
 def new_requirements(spark: SparkSession, folder: str) -> DataFrame:
-    b = _batch(_tables(spark, folder))
-    return ids.new_names(b.req.first, b.req.stored).select("requirement_name", "first_ts")
+    b = _batch(_tables(spark, folder), once=True)
+    return ids.new_names(b.first, b.stored).select("requirement_name", "first_ts")
 
 
 def assign_sequential_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return _batch(_tables(spark, folder)).req.assigned.select("requirement_id", "requirement_name")
+    return _batch(_tables(spark, folder), once=True).req.assigned.select("requirement_id", "requirement_name")
 
 
 def extend_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    b = _batch(_tables(spark, folder))
+    b = _batch(_tables(spark, folder), once=True)
     return ids.extend_dictionary(b.req.stored, b.req.assigned)
 
 
@@ -234,12 +224,12 @@ def max_requirement_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_job(spark: SparkSession, folder: str) -> DataFrame:
-    jobs = _batch(_tables(spark, folder)).jobs.withColumnRenamed("scraped_at", "snapshot_ts")
+    jobs = _batch(_tables(spark, folder), once=True).jobs.withColumnRenamed("scraped_at", "snapshot_ts")
     return lowest_pos_per_job(jobs).select("snapshot_ts", "job_id", "pos", "listed")
 
 
 def latest_requirement(spark: SparkSession, folder: str) -> DataFrame:
-    b = _batch(_tables(spark, folder))
+    b = _batch(_tables(spark, folder), once=True)
     rows = b.req.stored.select("requirement_id", "requirement_name", "scraped_at").unionByName(b.req.assigned)
     return latest_by_id(rows, "requirement_id", "scraped_at", "requirement_name")
 
@@ -252,7 +242,8 @@ def collapse_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _mart(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return _marts(_tables(spark, folder))[name]
+        # Encoding the bridge reads the staged jobs twice; every other mart reads them once.
+        return _marts(_tables(spark, folder), once=name != "fct_job_requirements")[name]
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` mart after applying every valid snapshot in time order."
     return job
@@ -286,14 +277,14 @@ def last_seen_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_seen_by_salary(spark: SparkSession, folder: str) -> DataFrame:
-    jobs = _batch(_tables(spark, folder)).jobs
+    jobs = _batch(_tables(spark, folder), once=True).jobs
     return martlib.last_seen(jobs, martlib.SALARY_PARTS).withColumnRenamed("scraped_at", "last_seen")
 
 
 def _lookup(kind: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        m, b = _current(_tables(spark, folder))
-        jobs = b.jobs
+        b = _batch(_tables(spark, folder))
+        m, jobs = martlib.build_marts(b), b.jobs
         if kind == "company":
             return star.lookup_company(jobs, m["dim_companies"]).select("scraped_at", "pos", "company_name", "company_id")
         if kind == "category":
@@ -327,7 +318,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.relationships_report(_marts(_tables(spark, folder)))
+    return quality.relationships_report(_marts(_tables(spark, folder), write=True))
 
 
 def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,7 +326,7 @@ def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(_marts(_tables(spark, folder)))
+    return quality.quality_report(_marts(_tables(spark, folder), write=True))
 
 
 # ---------------------------------------------------------------- run log
@@ -350,7 +341,7 @@ def load_run_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_water_filter(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    jobs = _batch(t).jobs
+    jobs = _batch(t, once=True).jobs
     return (jobs.where(F.col("scraped_at") > _mark(t))
             .select(F.col("scraped_at").alias("snapshot_ts"), "pos", "job_id"))
 
@@ -469,6 +460,17 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     return refreshlib.refresh_into_fresh_warehouse(_tables(spark, folder)).counts
 
 
+def backfill_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Add every valid snapshot that the loader skipped, failed on or never reached to marts that
+    hold the committed ones; return the jobs that are new or have a newer state."""
+    t = _tables(spark, folder)
+    warehouse = fresh_folder(spark, "backfill")
+    committed = t.load_runs.where("status = 'committed'").select("snapshot_path").distinct()
+    before = refreshlib.refresh_marts(t, warehouse, _snapshots(t).join(committed, "snapshot_path", "left_semi")).published
+    after = refreshlib.refresh_marts(t, warehouse, late=True).published
+    return refreshlib.job_changes(before, after)
+
+
 # ---------------------------------------------------------------- staging tables and landing
 
 def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,9 +497,9 @@ def _listing_glob(folder: str) -> str:
 
 
 def incremental_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the snapshot stream over the bucket listing into a new warehouse; return the
-    status of every arrival (``applied`` or ``skipped``)."""
-    base = fresh_folder(spark, "snapshot-stream")
+    """Run the snapshot stream over the bucket listing into its warehouse; return the status of
+    every arrival so far (``applied`` or ``skipped``). A second call applies only what landed since."""
+    base = streams.progress_folder(_tables(spark, folder), "snapshots")
     warehouse = os.path.join(base, "warehouse")
     streams.run_snapshot_stream(_tables(spark, folder), _listing_glob(folder), warehouse,
                                 os.path.join(base, "checkpoint"))
@@ -505,15 +507,17 @@ def incremental_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = fresh_folder(spark, "category-stream")
+    """Jobs per snapshot and category of all JSON Lines folders so far; a second call counts only new ones."""
+    base = streams.progress_folder(_tables(spark, folder), "categories")
     sink = os.path.join(base, "counts")
     streams.run_category_counts(_tables(spark, folder), _listing_glob(folder), sink, os.path.join(base, "checkpoint"))
     return streams.category_counts(spark, sink)
 
 
 def stream_new_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """Requirement names never seen before, of all arrivals so far; a second call reports only on new ones."""
     t = _tables(spark, folder)
-    base = fresh_folder(spark, "requirement-stream")
+    base = streams.progress_folder(t, "requirements")
     sink = os.path.join(base, "alerts")
     streams.run_new_requirement_alerts(t, _listing_glob(folder), _stored(t), sink, os.path.join(base, "checkpoint"))
     return streams.new_requirement_alerts(spark, sink)

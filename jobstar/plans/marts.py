@@ -1,27 +1,27 @@
 """The star schema: five dimensions, the job fact and the job-requirement bridge.
 
-Each mart is a pure function of what was staged, merged into the previous state with a
-keyed upsert that never deletes:
-
 - dimensions: one row per distinct value (null is a value) with the newest time seen;
 - ``dim_requirements``: the stored dictionary plus every newly numbered name;
 - ``fct_jobs``: the latest state of every job id with hashed foreign keys;
 - ``fct_job_requirements``: distinct job and requirement pairs with the newest time.
 
-Applying a set of snapshots at once equals applying them one at a time in time order,
-because every merge keeps the newest value per key and ids follow first mention.
+Marts of several sets of snapshots merge in any order: every key keeps its newest row, which
+the snapshot's path and the position in it tell apart from others of the same time. For that,
+a mart is stored with a few columns more than it shows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstar import schemas
 from jobstar.functions.keys import surrogate_key
-from jobstar.operators.dedup import latest_per_job
-from jobstar.operators.upsert import upsert
+from jobstar.operators.dedup import keep_first, keep_last, latest_per_job
 from jobstar.plans.staging import StagedBatch
+from jobstar.session import materialize
 
 SALARY_PARTS = ["salary_from", "salary_to", "salary_type", "salary_currency"]
 _NUMERIC = {"salary_from", "salary_to"}
@@ -81,65 +81,89 @@ def fact_rows(jobs: DataFrame) -> DataFrame:
         "snapshot_path", "pos")
 
 
-def fct_jobs_delta(jobs: DataFrame) -> DataFrame:
+def job_facts(jobs: DataFrame) -> DataFrame:
     """Latest staged state per job id (null ids: one row per snapshot)."""
-    return latest_per_job(fact_rows(jobs)).select(*[f.name for f in schemas.FCT_JOBS.fields])
+    return latest_per_job(fact_rows(jobs))
 
 
-def bridge_delta(encoded: DataFrame) -> DataFrame:
+def job_requirements(encoded: DataFrame) -> DataFrame:
     """Distinct job and requirement pairs with the newest time; a pair with a null part
     never merges, so it stays one row per snapshot."""
     whole = F.col("job_id").isNotNull() & F.col("requirement_id").isNotNull()
-    pairs = encoded.select("snapshot_path", "job_id", "requirement_id", F.col("snapshot_ts").alias("scraped_at"))
-    merged = pairs.where(whole).groupBy("job_id", "requirement_id").agg(F.max("scraped_at").alias("scraped_at"))
-    partial = (pairs.where(~whole).groupBy("snapshot_path", "job_id", "requirement_id")
-               .agg(F.max("scraped_at").alias("scraped_at")).drop("snapshot_path"))
-    return merged.unionByName(partial)
+    pairs = encoded.select("job_id", "requirement_id", F.col("snapshot_ts").alias("scraped_at"), F.when(~whole, F.col("snapshot_path")).alias("snapshot_path"))
+    return pairs.groupBy("job_id", "requirement_id", "snapshot_path").agg(F.max("scraped_at").alias("scraped_at"))
 
 
-def mart_deltas(batch: StagedBatch) -> dict[str, DataFrame]:
-    """What one staged batch contributes to each mart."""
-    jobs = batch.jobs
-    out = {name: simple_dimension(jobs, name) for name in SIMPLE_DIMENSIONS}
-    out["dim_salary_ranges"] = salary_dimension(jobs)
-    out["dim_requirements"] = batch.req.assigned.select("requirement_id", "requirement_name", "scraped_at")
-    out["fct_jobs"] = fct_jobs_delta(jobs)
-    out["fct_job_requirements"] = bridge_delta(batch.encoded)
-    return out
+def requirement_names(batch: StagedBatch) -> DataFrame:
+    """The stored dictionary plus every newly numbered name; ``stored`` tells them apart."""
+    columns = ["requirement_id", "requirement_name", "scraped_at"]
+    return (batch.req.stored.select(*columns, F.lit(True).alias("stored"))
+            .unionByName(batch.req.assigned.select(*columns, F.lit(False).alias("stored"))))
 
 
-MART_KEYS = {
+#: What a staged batch contributes to each mart; only what the mart needs is staged.
+PARTS: dict[str, Callable[[StagedBatch], DataFrame]] = {
+    **{name: lambda batch, name=name: simple_dimension(batch.jobs, name) for name in SIMPLE_DIMENSIONS},
+    "dim_salary_ranges": lambda batch: salary_dimension(batch.jobs),
+    "dim_requirements": requirement_names,
+    "fct_jobs": lambda batch: job_facts(batch.jobs),
+    "fct_job_requirements": lambda batch: job_requirements(batch.encoded),
+}
+#: Columns that decide in which part of a stored mart a row lies.
+KEYS = {
     "dim_companies": ["company_id"],
     "dim_categories": ["category_id"],
     "dim_seniority": ["seniority_id"],
     "dim_salary_ranges": ["salary_id"],
-    "dim_requirements": ["requirement_id"],
+    "dim_requirements": ["requirement_name"],
     "fct_jobs": ["job_id"],
     "fct_job_requirements": ["job_id", "requirement_id"],
 }
 
 
-def merge_marts(prior: dict[str, DataFrame], deltas: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Upsert each delta into its mart; the requirement dictionary only ever grows."""
-    out = {}
-    for name in schemas.MART_NAMES:
-        cols = [f.name for f in schemas.MART_SCHEMAS[name].fields]
-        delta = deltas[name].select(*cols)
-        if name == "dim_requirements":
-            # New names carry ids above every stored id, so nothing is replaced; stored
-            # rows with an unreadable (null) id stay as they are.
-            out[name] = prior[name].select(*cols).unionByName(delta)
-        else:
-            out[name] = upsert(prior[name].select(*cols), delta, MART_KEYS[name])
-    return out
-
-
-def build_marts(batch: StagedBatch, prior: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Marts after applying ``batch``; without ``prior`` this is the first build, whose
-    requirement dictionary starts from the stored one."""
-    deltas = mart_deltas(batch)
-    if prior is None:
-        spark = batch.jobs.sparkSession
-        prior = {n: spark.createDataFrame([], schemas.MART_SCHEMAS[n]) for n in schemas.MART_NAMES}
-        prior["dim_requirements"] = batch.req.stored.select("requirement_id", "requirement_name", "scraped_at")
-    return merge_marts(prior, deltas)
+def shown(name: str, stored: DataFrame) -> DataFrame:
+    """A mart without the columns that only merging needs."""
+    return stored.select(*[f.name for f in schemas.MART_SCHEMAS[name].fields])
+
+
+def newest_rows(name: str, rows: DataFrame, part: str) -> DataFrame:
+    """One row per key of a mart from several versions of it, whatever their order.
+
+    ``part`` is a column computed from the key. Rows already partitioned by it are not shuffled again.
+    """
+    if name == "fct_jobs":
+        named = keep_last(rows.where("job_id is not null"), [part, "job_id"], F.struct("scraped_at", "snapshot_path", -F.col("pos")))
+        return named.unionByName(keep_first(rows.where("job_id is null"), [part, "snapshot_path"], ["pos"]))
+    if name == "dim_requirements":
+        # A name keeps its id. A late snapshot can only show that it was seen earlier.
+        new = rows.where("not stored").groupBy(part, "requirement_id", "requirement_name", "stored").agg(F.min("scraped_at").alias("scraped_at"))
+        return rows.where("stored").unionByName(new)
+    return rows.groupBy(*[c for c in rows.columns if c != "scraped_at"]).agg(F.max("scraped_at").alias("scraped_at"))
+
+
+class Marts(Mapping[str, DataFrame]):
+    """The seven marts by name, each computed when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], DataFrame]):
+        self._make, self._made = make, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._made:
+            self._made[name] = self._make(name)
+        return self._made[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(schemas.MART_NAMES)
+
+    def __len__(self) -> int:
+        return len(schemas.MART_NAMES)
+
+
+def build_marts(batch: StagedBatch, write: bool = False) -> Marts:
+    """The marts of one staged batch. With ``write`` each is written once, for callers who read them often."""
+
+    def make(name: str) -> DataFrame:
+        mart = shown(name, PARTS[name](batch))
+        return materialize(mart, name) if write else mart
+
+    return Marts(make)

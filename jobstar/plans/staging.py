@@ -8,7 +8,9 @@ mention is encoded with the extended dictionary.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from jobstar import schemas
 from jobstar.functions.nested import first_city, first_seniority, requirement_tiles, rounded
 from jobstar.operators import ids
 from jobstar.operators.dedup import dedup_keep_first
-from jobstar.session import materialize as materialize_table
+from jobstar.session import materialize
 from jobstar.sources.raw import posting_rows
 from jobstar.sources.tables import RawTables
 
@@ -76,7 +78,6 @@ class RequirementIds:
     """New names with their ids and the dictionary they extend."""
 
     stored: DataFrame          # requirement_id, requirement_name, scraped_at (as stored)
-    first: DataFrame           # first mention of every mentioned name
     assigned: DataFrame        # requirement_id, requirement_name, scraped_at = first snapshot time
 
     @property
@@ -89,14 +90,13 @@ class RequirementIds:
         return ids.name_to_id(self.dictionary)
 
 
-def assign_requirement_ids(mentions: DataFrame, stored: DataFrame) -> RequirementIds:
-    """Number the names of ``mentions`` missing from ``stored`` after its largest id."""
-    first = ids.first_mentions(mentions)
+def assign_requirement_ids(first: DataFrame, stored: DataFrame) -> RequirementIds:
+    """Number the names first mentioned in ``first`` and missing from ``stored`` after its largest id."""
     missing = ids.new_names(first, stored)
     start = stored.agg(F.coalesce(F.max("requirement_id"), F.lit(0).cast("long"))).scalar()
     numbered = ids.assign_sequential_ids(missing, start)
     assigned = numbered.select("requirement_id", "requirement_name", F.col("first_ts").alias("scraped_at"))
-    return RequirementIds(stored, first, assigned)
+    return RequirementIds(stored, assigned)
 
 
 def encoded_mentions(mentions: DataFrame, req: RequirementIds) -> DataFrame:
@@ -111,50 +111,54 @@ def stg_job_requirements(encoded: DataFrame) -> DataFrame:
     return encoded.select("job_id", "requirement_id", F.col("snapshot_ts").alias("scraped_at"))
 
 
-@dataclass
 class StagedBatch:
-    """Everything staged from a set of snapshots."""
+    """Everything staged from a set of posting rows, each part computed when it is first used.
 
-    jobs: DataFrame            # STAGED_COLUMNS
-    mentions: DataFrame        # requirement_mentions
-    req: RequirementIds
-    encoded: DataFrame         # mentions with requirement_id
+    A part that several others need is written as Parquet, into ``folder`` when given, else under
+    the shared checkpoint folder. They read it without parsing the raw snapshots again, and a
+    lost executor does not send the work back to the raw layer. With ``once`` the jobs are not
+    written: that is for callers who read them a single time.
+    """
 
+    def __init__(self, rows: DataFrame, stored: DataFrame, folder: str | None = None, once: bool = False):
+        self.rows, self.stored, self.folder, self.once = rows, stored, folder, once
 
-def stage(tables: RawTables, stored_dictionary: DataFrame, rows: DataFrame | None = None,
-          materialize: bool = True, folder: str | None = None) -> StagedBatch:
-    """Stage every usable snapshot (or the given posting rows) against a dictionary.
-
-    With ``materialize`` the staged jobs, the new ids and the encoded mentions are
-    written as Parquet (into ``folder`` when given, else under the shared checkpoint
-    folder): everything downstream (seven marts, checks, reports) reads them without
-    re-parsing the raw snapshots, and a lost executor does not send the work back to the
-    raw layer.
-    """
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        if not materialize:
-            return df
-        if folder is None:
-            return materialize_table(df, f"staged-{name}")
-        path = f"{folder.rstrip('/')}/{name}"
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if self.folder is None:
+            return materialize(df, f"staged-{name}")
+        path = os.path.join(self.folder, name)
         df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
 
-    src = rows if rows is not None else posting_rows(tables, distinct=False)
-    jobs = keep(staged_jobs(src), "jobs")
-    mentions = requirement_mentions(jobs)
-    req = assign_requirement_ids(mentions, stored_dictionary)
-    req = RequirementIds(req.stored, req.first, keep(req.assigned, "assigned"))
-    encoded = keep(encoded_mentions(mentions, req), "encoded")
-    return StagedBatch(jobs, mentions, req, encoded)
-
-
-def staged_from_folders(stored_dictionary: DataFrame, folders: list[str]) -> StagedBatch:
-    """A staged batch read back from staging folders written by ``stage(folder=...)``."""
-    spark = stored_dictionary.sparkSession
-    jobs = spark.read.parquet(*[f"{f}/jobs" for f in folders])
-    assigned = spark.read.parquet(*[f"{f}/assigned" for f in folders])
-    encoded = spark.read.parquet(*[f"{f}/encoded" for f in folders])
-    mentions = requirement_mentions(jobs)
-    req = RequirementIds(stored_dictionary, ids.first_mentions(mentions), assigned)
-    return StagedBatch(jobs, mentions, req, encoded)
+    @cached_property
+    def jobs(self) -> DataFrame:
+        """``STAGED_COLUMNS`` of every staged job."""
+        jobs = staged_jobs(self.rows)
+        return jobs if self.once else self._keep(jobs, "jobs")
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        """Requirement mentions of the staged jobs."""
+        return requirement_mentions(self.jobs)
+
+    @cached_property
+    def first(self) -> DataFrame:
+        """First mention of every mentioned name."""
+        return ids.first_mentions(self.mentions)
+
+    @cached_property
+    def req(self) -> RequirementIds:
+        """Ids of the names that the stored dictionary lacks."""
+        found = assign_requirement_ids(self.first, self.stored)
+        return RequirementIds(found.stored, self._keep(found.assigned, "assigned"))
+
+    @cached_property
+    def encoded(self) -> DataFrame:
+        """Mentions with their ``requirement_id``."""
+        return encoded_mentions(self.mentions, self.req)
+
+
+def stage(tables: RawTables, stored_dictionary: DataFrame, rows: DataFrame | None = None,
+          folder: str | None = None, once: bool = False) -> StagedBatch:
+    """Stage every usable snapshot (or the given posting rows) against a dictionary."""
+    return StagedBatch(rows if rows is not None else posting_rows(tables, distinct=False), stored_dictionary, folder, once)

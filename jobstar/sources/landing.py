@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.sources.raw import envelope_elements, envelope_status, typed_lines
-from jobstar.sources.tables import new_version_folder, publish_version
+from jobstar.sources.tables import new_version_folder, publish_versions
 
 
 def _line(element: Column, pos: Column) -> Column:
@@ -56,7 +56,7 @@ def land_envelopes(envelopes: DataFrame, root: str) -> tuple[str, list[str]]:
             files.mkdirs(target)
         files.create(path(target, "_SUCCESS")).close()
         folders.append(folder)
-    publish_version(spark, root, version)
+    publish_versions(spark, root, {"": version})
     return version, folders
 
 

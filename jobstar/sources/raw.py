@@ -22,9 +22,27 @@ SCAN_COLUMNS = ["snapshot_ts", "pos", "source"] + schemas.POSTING_FIELDS
 
 #: A body is parsed inside brackets: text after the document, or a second one, then shows.
 ENVELOPES = T.ArrayType(T.StructType([f for f in schemas.ENVELOPE.fields if f.name != "_corrupt_record"]))
-#: Text fields are read with their own type, so that a number is not taken for text.
-TYPED_POSTING = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
-                              for f in schemas.POSTING.fields])
+
+
+def _with_variants(kind: T.DataType) -> T.DataType:
+    """``kind`` with every text read as a variant, so that a number is not taken for text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_variants(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _without_variants(value: Column, kind: T.DataType) -> Column:
+    """``value`` read as ``kind``; what is anything but text where text belongs is null, at any depth."""
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_without_variants(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _without_variants(item, kind.elementType))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(kind, T.StringType) else value
+
+
+TYPED_POSTING = _with_variants(schemas.POSTING)
 
 
 def _only(docs: Column) -> Column:
@@ -36,12 +54,13 @@ def _wrapped(body: Column) -> Column:
     return F.concat(F.lit("["), body, F.lit("]"))
 
 
-def _typed_fields(struct_col: str) -> list[Column]:
-    """The posting fields; text fields that hold anything but text are null."""
-    def value(f: T.StructField) -> Column:
-        c = F.col(f"{struct_col}.{f.name}")
-        return F.when(F.schema_of_variant(c) == "STRING", c.cast("string")) if isinstance(f.dataType, T.VariantType) else c
-    return [value(f).alias(f.name) for f in TYPED_POSTING.fields if f.name in schemas.POSTING_FIELDS]
+def typed_posting(element: Column, *more: T.StructField) -> Column:
+    """The posting in a JSON text as a struct, after the fields ``more``; parts with the wrong type are null.
+
+    The text is parsed as the only item of a list, so that whoever uses several of its fields doesn't parse it again.
+    """
+    plain = lambda p: F.struct(*[p[f.name].alias(f.name) for f in more], *[_without_variants(p[f.name], f.dataType).alias(f.name) for f in schemas.POSTING.fields])
+    return F.get(F.transform(F.array(F.from_json(element, T.StructType([*more, *TYPED_POSTING.fields]))), plain), F.lit(0))
 
 
 def envelope_status(envelopes: DataFrame) -> DataFrame:
@@ -133,14 +152,13 @@ def envelope_postings(envelopes: DataFrame) -> DataFrame:
     """
     parsed = (envelope_elements(envelopes, path_time("path").alias("snapshot_ts")).where(F.col("snapshot_ts").isNotNull())
               .select(F.col("path").alias("snapshot_path"), "snapshot_ts", "pos", F.col("path").alias("source"),
-                      F.from_json("element", TYPED_POSTING).alias("p")))
-    return parsed.select("snapshot_path", "snapshot_ts", "pos", "source", *_typed_fields("p"))
+                      typed_posting(F.col("element")).alias("p")))
+    return parsed.select("snapshot_path", "snapshot_ts", "pos", "source", "p.*")
 
 
 def typed_lines(lines: DataFrame, line: str, *keep: str) -> DataFrame:
     """``keep``, ``pos`` and the posting fields of JSON Lines texts in column ``line``."""
-    schema = T.StructType([T.StructField("pos", T.LongType()), *TYPED_POSTING.fields])
-    return lines.select(*keep, F.from_json(line, schema).alias("p")).select(*keep, "p.pos", *_typed_fields("p"))
+    return lines.select(*keep, typed_posting(F.col(line), T.StructField("pos", T.LongType())).alias("p")).select(*keep, "p.*")
 
 
 def complete_folders(landed: DataFrame) -> DataFrame:
@@ -167,35 +185,31 @@ def jsonl_postings(postings: DataFrame, landed: DataFrame, distinct: bool = True
                        *[F.col(f) for f in schemas.POSTING_FIELDS])
 
 
-# Above this many snapshots a path predicate is no longer worth pushing into the scans.
-MAX_PUSHED_SNAPSHOTS = 64
+def only_snapshots(tables: RawTables, snapshots: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Envelopes, postings and listed objects that can belong to the given ``snapshot_path``s.
+
+    Paths are dated. So the range from the first to the last of them is pushed into the scans,
+    however many there are, and files of other times are not read. Bodies of other envelopes in
+    that range are left out before anything is parsed.
+    """
+    first, last = snapshots.agg(F.min("snapshot_path"), F.max("snapshot_path")).first()
+    within = lambda column: F.col(column).between(F.lit(first), F.lit(f"{last}0"))  # "0" follows "/"
+    paths = snapshots.select(F.col("snapshot_path").alias("_path")).distinct()
+    envelopes = tables.envelopes.where(within("path")).join(paths, F.col("path") == F.col("_path"), "left_semi")
+    landed = tables.landed_files.where(within("path")).join(paths, parent_folder("path") == F.col("_path"), "left_semi")
+    return envelopes, tables.postings.where(within("source_file")), landed
 
 
-def posting_rows(tables: RawTables, distinct: bool = True, only: list[str] | None = None) -> DataFrame:
+def posting_rows(tables: RawTables, distinct: bool = True, only: DataFrame | None = None) -> DataFrame:
     """Every posting of every usable snapshot of both layouts, typed and with lineage.
 
     Columns: snapshot_path, snapshot_ts, pos, source and the posting fields. With
     ``distinct=False`` copies of a JSON Lines row are left for a later aggregation to
     collapse, which saves a shuffle when one follows anyway. ``only`` restricts the scan
-    to some snapshot paths; for a handful of snapshots the restriction is written as
-    ``path IN (...)`` and ``source_file LIKE 'folder/%'`` predicates, which reach the
-    Parquet scans and let them skip row groups of other snapshots.
+    to the snapshots in its column ``snapshot_path``.
     """
-    envelopes, postings = tables.envelopes, tables.postings
-    if only is not None and len(only) <= MAX_PUSHED_SNAPSHOTS:
-        envelopes = envelopes.where(F.col("path").isin(only))
-        folders = [p for p in only if not p.endswith(".json")]
-        prefix = F.lit(False)
-        for f in folders:
-            prefix = prefix | F.col("source_file").startswith(f + "/")
-        postings = postings.where(prefix)
-    env = envelope_postings(envelopes)
-    jsonl = jsonl_postings(postings, tables.landed_files, distinct)
-    rows = env.unionByName(jsonl)
-    if only is not None:
-        wanted = tables.spark.createDataFrame([(p,) for p in only], "snapshot_path string")
-        rows = rows.join(wanted, "snapshot_path", "left_semi")
-    return rows
+    envelopes, postings, landed = only_snapshots(tables, only) if only is not None else (tables.envelopes, tables.postings, tables.landed_files)
+    return envelope_postings(envelopes).unionByName(jsonl_postings(postings, landed, distinct))
 
 
 def raw_snapshot_scan(tables: RawTables) -> DataFrame:

@@ -61,11 +61,6 @@ def raw_tables(spark: SparkSession, folder: str) -> RawTables:
     return RawTables(spark, folder.rstrip("/"))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A staging table, another mart, or a model's own target."""
-    return spark.read.parquet(path)
-
-
 def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table; a table that does not exist reads as empty with ``schema``.
 
@@ -80,19 +75,11 @@ def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-
 VERSION_LOG = "key string, seq long, folder string"
 
 
-def _version_log(spark: SparkSession, root: str) -> DataFrame:
+def version_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every published folder under ``root``: its ``key``, ``seq`` (equal for what was published together) and ``folder``."""
     try:
         return spark.read.schema(VERSION_LOG).json(os.path.join(root, "commits"))
     except AnalysisException as exc:
@@ -101,8 +88,25 @@ def _version_log(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+def new_version_folder(root: str) -> str:
+    """A folder for the next version of the table at ``root``; nothing exists there yet."""
+    return os.path.join(root, "data", uuid.uuid4().hex)
+
+
+def publish_versions(spark: SparkSession, root: str, folders: dict[str, str]) -> int:
+    """Make each folder the newest version of its key, all at once; return their common ``seq``.
+
+    The records go into one file that appears whole or not at all, so a failure before that
+    leaves every previous version as it was.
+    """
+    seq = version_log(spark, root).agg(F.coalesce(F.max("seq"), F.lit(0))).collect()[0][0] + 1
+    records = spark.createDataFrame([(key, seq, folder) for key, folder in folders.items()], VERSION_LOG)
+    records.coalesce(1).write.mode("append").json(os.path.join(root, "commits"))
+    return seq
+
+
 def write_version(df: DataFrame, root: str, key: str = "") -> str:
-    """Write ``df`` as a new version of the table at ``root`` and publish it.
+    """Write ``df`` as a new version of the table at ``root`` and publish it; return its folder.
 
     The data goes to a new folder (nothing existing is touched), then one commit record is
     appended. Readers see only the newest version per ``key``, so a rewrite replaces the
@@ -110,39 +114,41 @@ def write_version(df: DataFrame, root: str, key: str = "") -> str:
     """
     folder = new_version_folder(root)
     df.write.mode("errorifexists").parquet(folder)
-    publish_version(df.sparkSession, root, folder, key)
+    publish_versions(df.sparkSession, root, {key: folder})
     return folder
 
 
-def new_version_folder(root: str) -> str:
-    """A folder for the next version of the table at ``root``; nothing exists there yet."""
-    return os.path.join(root, "data", uuid.uuid4().hex)
-
+def latest_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest published folder of every key."""
+    newest = version_log(spark, root).groupBy("key").agg(F.max_by("folder", "seq").alias("folder"))
+    return {r["key"]: r["folder"] for r in newest.orderBy("key").collect()}
 
-def publish_version(spark: SparkSession, root: str, folder: str, key: str = "") -> None:
-    """Append the commit record that makes ``folder`` the newest version of ``key``."""
-    seq = _version_log(spark, root).agg(F.coalesce(F.max("seq"), F.lit(0))).collect()[0][0] + 1
-    record = spark.createDataFrame([(key, seq, folder)], VERSION_LOG)
-    record.coalesce(1).write.mode("append").json(os.path.join(root, "commits"))
 
-
-def latest_folders(spark: SparkSession, root: str) -> list[str]:
-    """The newest published folder of every key of a versioned table."""
-    log = _version_log(spark, root)
-    newest = log.groupBy("key").agg(F.max_by("folder", "seq").alias("folder"))
-    return [r["folder"] for r in newest.orderBy("key").collect()]
+def read_folders(spark: SparkSession, folders: list[str], schema) -> DataFrame:
+    """Parquet folders as one table (empty with ``schema`` when there are none)."""
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_versioned(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest version of every key of a versioned table (empty with ``schema``)."""
-    folders = latest_folders(spark, root)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*folders)
+    return read_folders(spark, list(latest_folders(spark, root).values()), schema)
+
+
+def replace_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Replace the named tables under ``root`` together and return what this call wrote.
+
+    All of them are written before any is published, so readers never see tables of two
+    calls side by side, and a failure leaves the previous ones whole.
+    """
+    folders = {}
+    for name, df in tables.items():
+        folders[name] = new_version_folder(root)
+        df.write.mode("errorifexists").parquet(folders[name])
+    spark = next(iter(tables.values())).sparkSession
+    publish_versions(spark, root, folders)
+    return {name: spark.read.schema(df.schema).parquet(folders[name]) for name, df in tables.items()}
 
 
 def replace_table(df: DataFrame, root: str) -> DataFrame:
-    """Replace the table at ``root`` by ``df`` (a new published version) and return
-    what reads back."""
-    write_version(df, root)
-    return read_versioned(df.sparkSession, root, df.schema)
+    """Replace the table at ``root`` by ``df`` and return what this call wrote."""
+    return replace_tables({"": df}, root)[""]

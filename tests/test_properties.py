@@ -3,13 +3,14 @@ snapshots are skipped, results do not depend on partitioning, plans stay on the
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from jobstar import schemas
 from jobstar.plans.marts import build_marts
-from jobstar.plans.refresh import latest_published, refresh_marts
+from jobstar.plans.refresh import job_changes, latest_published, refresh_marts
 from jobstar.plans.staging import stage
 from jobstar.sources.dictionary import read_dictionary
 from jobstar.sources.tables import raw_tables
@@ -34,7 +35,7 @@ def test_refresh_one_by_one_equals_one_build(spark, scratch):
     statuses = {r.snapshot_path: r.status for r in second.statuses.collect()}
     assert statuses == {builders.PATH_A: "skipped", builders.PATH_B: "applied"}
     expected = _batch_marts(spark, both)
-    published = second.published.marts(spark)
+    published = second.published.marts()
     for name in schemas.MART_NAMES:
         assert spark_rows(published[name]) == spark_rows(expected[name]), name
 
@@ -55,7 +56,7 @@ def test_late_older_snapshot_is_skipped_whole(spark, scratch):
     refresh_marts(raw_tables(spark, only_b), warehouse)
     late = refresh_marts(raw_tables(spark, both), warehouse)
     assert {r.snapshot_path: r.status for r in late.statuses.collect()}[builders.PATH_A] == "skipped"
-    companies = {r.company_name for r in late.published.table(spark, "dim_companies").collect()}
+    companies = {r.company_name for r in late.published.marts()["dim_companies"].collect()}
     assert "Gamma" not in companies
 
 
@@ -134,12 +135,63 @@ def test_quality_checks_find_planted_violations(spark):
     assert [(r.value, r.rows) for r in got] == [("pln", 1)]
 
 
-def test_mart_versions_list_each_refresh(spark, scratch):
-    from jobstar.plans.refresh import commit_log
-    only_a = builders.golden(spark, f"{scratch}/only_a", "A")
+def _new_envelope(spark, folder, path, postings, arrived):
+    """Add a snapshot to a raw layer as new files of its tables."""
+    body = builders.envelope(postings)
+    spark.createDataFrame([(path, body)], "path string, body string").write.mode("append").parquet(f"{folder}/envelopes.parquet")
+    spark.createDataFrame([(path, arrived, len(body))], schemas.LANDED_FILES).write.mode("append").parquet(f"{folder}/landed_files.parquet")
+
+
+def test_small_snapshot_rewrites_only_the_parts_it_touches(spark, scratch):
+    folder = builders.golden(spark, f"{scratch}/raw", "AB")
+    warehouse = f"{scratch}/warehouse"
+    first = refresh_marts(raw_tables(spark, folder), warehouse, parts=64).published
+    _new_envelope(spark, folder, "raw/job_postings/2024/11/07/06_00_00.json",
+                  [builders.posting("j1", "Acme", "Head of Data", "data", ["Senior"], "R1", ["Warsaw"], None, ["Spark"])], dt.datetime(2024, 11, 7, 6, 1))
+    second = refresh_marts(raw_tables(spark, folder), warehouse, parts=64).published
+    changed = {key.partition("/")[0]: 0 for key in first.folders}
+    for key in first.folders:
+        changed[key.partition("/")[0]] += first.folders[key] != second.folders[key]
+    # One company, category, level and (empty) salary, one job and one pair; no name is new.
+    assert changed == {"dim_companies": 1, "dim_categories": 1, "dim_seniority": 1, "dim_salary_ranges": 1, "dim_requirements": 0,
+                       "fct_jobs": 1, "fct_job_requirements": 1, "applied": 0}
+    for name in schemas.MART_NAMES:
+        assert spark_rows(second.marts()[name]) == spark_rows(_batch_marts(spark, folder)[name]), name
+    assert {r.title for r in first.marts()["fct_jobs"].where("job_id = 'j1'").collect()} == {"Lead Data Engineer"}
+
+
+def test_late_snapshots_leave_newer_rows_and_given_ids(spark, scratch):
+    only_b = builders.golden(spark, f"{scratch}/only_b", "B")
     both = builders.golden(spark, f"{scratch}/both", "AB")
     warehouse = f"{scratch}/warehouse"
-    refresh_marts(raw_tables(spark, only_a), warehouse)
-    refresh_marts(raw_tables(spark, both), warehouse)
-    rows = sorted((r.version, r.snapshots) for r in commit_log(spark, warehouse).collect())
-    assert rows == [(1, 1), (2, 1)]
+    before = refresh_marts(raw_tables(spark, only_b), warehouse).published
+    result = refresh_marts(raw_tables(spark, both), warehouse, late=True)
+    assert {r.snapshot_path: r.status for r in result.statuses.collect()} == {builders.PATH_A: "applied", builders.PATH_B: "skipped"}
+    marts, expected = result.published.marts(), _batch_marts(spark, both)
+    for name in ("dim_companies", "dim_categories", "dim_seniority", "dim_salary_ranges", "fct_jobs"):
+        assert spark_rows(marts[name]) == spark_rows(expected[name]), name
+    ids = lambda m: {r.requirement_name: r.requirement_id for r in m["dim_requirements"].collect()}
+    given, now = ids(before.marts()), ids(marts)
+    assert given.items() <= now.items() and sorted(now.values()) == list(range(1, len(now) + 1)) and set(now) == set(ids(expected))
+    seen = lambda m: {r.requirement_name: r.scraped_at for r in m["dim_requirements"].collect()}
+    assert seen(marts) == seen(expected)
+    named = lambda m: spark_rows(m["fct_job_requirements"].join(m["dim_requirements"].drop("scraped_at"), "requirement_id").drop("requirement_id"))
+    assert named(marts) == named(expected)
+    changes = {r.job_id: (r.action, r.previous_scraped_at) for r in job_changes(before, result.published).collect()}
+    assert changes == {"j3": ("insert", None), "j4": ("insert", None)}
+    again = refresh_marts(raw_tables(spark, both), warehouse, late=True)
+    assert again.published == result.published and job_changes(result.published, again.published).isEmpty()
+
+
+def test_backfill_adds_what_the_loader_missed(spark, scratch):
+    """The loader committed the newer snapshot and failed on the older one."""
+    from jobstar.plans import jobs
+    folder = builders.golden(spark, f"{scratch}/raw", "AB")
+    runs = [(1, builders.PATH_A, "failed"), (2, builders.PATH_B, "committed")]
+    start = F.lit("2024-11-06 07:00:00").cast("timestamp_ntz")
+    (spark.createDataFrame(runs, "run_id long, snapshot_path string, status string")
+     .select("run_id", "snapshot_path", start.alias("started_at"), start.alias("finished_at"), "status", F.lit(None).cast("string").alias("error"))
+     .write.mode("append").parquet(f"{folder}/load_runs.parquet"))
+    got = sorted(tuple(r) for r in jobs.backfill_marts(spark, folder).collect())
+    time = dt.datetime(2024, 11, 5, 6)
+    assert got == [("j3", "insert", "ML Engineer", time, None), ("j4", "insert", "Tester", time, None)]
