@@ -1,4 +1,4 @@
-"""Incremental maintenance: high-water mark and filter, keyed upsert without deletes."""
+"""Incremental maintenance: keyed upsert without deletes."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EPOCH = "1970-01-01 00:00:00"
-
-
-def high_water_mark(target: DataFrame, ts: str = "scraped_at") -> DataFrame:
-    """Single row ``mark``: the newest time in ``target``, or the epoch when it is empty."""
-    return target.agg(F.coalesce(F.max(ts), F.lit(EPOCH).cast("timestamp_ntz")).alias("mark"))
-
-
-def high_water_filter(rows: DataFrame, mark: Column, ts: str = "scraped_at") -> DataFrame:
-    """Rows strictly newer than ``mark`` (a scalar column); equal, older and null times
-    are dropped."""
-    return rows.where(F.col(ts) > mark)
-
-
 def repeated_keys(delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Non-null key values occurring more than once in ``delta``."""
     present = F.lit(True)

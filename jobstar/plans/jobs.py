@@ -31,7 +31,7 @@ from jobstar.sources import dictionary as dictlib
 from jobstar.sources import runlog
 from jobstar.sources.raw import (classify_landed, envelope_postings, envelope_status, posting_rows,
                                  raw_snapshot_scan as scan_rows, valid_snapshots)
-from jobstar.session import checkpoint_root, fresh_folder
+from jobstar.session import checkpoint_root, fresh_folder, materialize
 from jobstar.sources.landing import land_envelopes, read_landed
 from jobstar.sources.tables import RawTables, raw_tables, replace_table
 from jobstar.streaming import snapshots as streams
@@ -72,13 +72,28 @@ def _mark(t: RawTables):
 
 # ---------------------------------------------------------------- raw layer
 
+def _quarantine(t: RawTables) -> DataFrame:
+    """Classify every landed object and write the list of those that never reach staging, in place of the last one."""
+    catalog = materialize(classify_landed(t.landed_files, t.envelopes), "landed-objects")
+    replace_table(catalog.where("not valid"), quarantine_folder(t.spark))
+    return catalog
+
+
+def quarantine_folder(spark: SparkSession) -> str:
+    """The versioned table of quarantined objects and their reasons."""
+    return os.path.join(checkpoint_root(spark), "quarantine")
+
+
 def validate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return classify_landed(t.landed_files, t.envelopes).drop("modified_at")
+    """Every landed object with its kind and, where it is quarantined, the reason."""
+    return _quarantine(_tables(spark, folder)).drop("modified_at")
 
 
 def raw_snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_rows(_tables(spark, folder))
+    """One typed row per posting of every valid snapshot; the others go on the quarantine list."""
+    t = _tables(spark, folder)
+    _quarantine(t)
+    return scan_rows(t)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

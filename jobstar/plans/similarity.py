@@ -17,6 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobstar.session import materialize
+
 BANDS = 16
 ROWS_PER_BAND = 4
 
@@ -46,27 +48,23 @@ def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND
 
 
 def near_duplicate_postings(marts: Mapping[str, DataFrame], threshold: float = 0.8) -> DataFrame:
-    """Pairs ``job_a < job_b`` at one company with Jaccard similarity >= ``threshold``."""
-    sets = requirement_sets(marts)
-    keys = minhash_bands(sets)
-    a = keys.select(F.col("job_id").alias("job_a"), "company_id", "band", "bucket")
-    b = keys.select(F.col("job_id").alias("job_b"), "company_id", "band", "bucket")
-    candidates = (a.join(b, ["company_id", "band", "bucket"]).where(F.col("job_a") < F.col("job_b"))
-                  .select("job_a", "job_b").distinct())
-    sa = sets.select(F.col("job_id").alias("job_a"), F.col("reqs").alias("ra"))
-    sb = sets.select(F.col("job_id").alias("job_b"), F.col("reqs").alias("rb"))
-    inter = F.size(F.array_intersect("ra", "rb"))
-    union = F.size(F.array_union("ra", "rb"))
-    scored = (candidates.join(sa, "job_a").join(sb, "job_b")
-              .select("job_a", "job_b", (inter / union).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
-
+    """Pairs ``job_a < job_b`` at one company with Jaccard similarity >= ``threshold``.
 
-def exact_near_duplicates(marts: Mapping[str, DataFrame], threshold: float = 0.8) -> DataFrame:
-    """All pairs checked exactly; quadratic per company, for testing on small inputs."""
-    sets = requirement_sets(marts)
-    a = sets.select(F.col("job_id").alias("job_a"), "company_id", F.col("reqs").alias("ra"))
-    b = sets.select(F.col("job_id").alias("job_b"), "company_id", F.col("reqs").alias("rb"))
-    pairs = a.join(b, "company_id").where(F.col("job_a") < F.col("job_b"))
-    sim = F.size(F.array_intersect("ra", "rb")) / F.size(F.array_union("ra", "rb"))
-    return pairs.select("job_a", "job_b", sim.alias("similarity")).where(F.col("similarity") >= threshold)
+    Jobs of a company with equal sets are one group. Groups are compared once, and their jobs
+    are paired at the end.
+    """
+    sets = requirement_sets(marts).withColumn("group", F.xxhash64("company_id", "reqs"))
+    groups = materialize(sets.groupBy("company_id", "group").agg(F.first("reqs").alias("reqs")), "requirement-sets")
+    keys = minhash_bands(groups.withColumnRenamed("group", "job_id")).withColumnRenamed("job_id", "group")
+    a = keys.select(F.col("group").alias("a"), "company_id", "band", "bucket")
+    b = keys.select(F.col("group").alias("b"), "company_id", "band", "bucket")
+    candidates = a.join(b, ["company_id", "band", "bucket"]).where("a < b").select("a", "b").distinct()
+    of = lambda side: groups.select(F.col("group").alias(side), F.col("reqs").alias(f"reqs_{side}"))
+    similarity = F.size(F.array_intersect("reqs_a", "reqs_b")) / F.size(F.array_union("reqs_a", "reqs_b"))
+    close = (candidates.join(of("a"), "a").join(of("b"), "b").select("a", "b", similarity.alias("similarity"))
+             .where(F.col("similarity") >= threshold))
+    same = groups.select(F.col("group").alias("a"), F.col("group").alias("b"), F.lit(1.0).alias("similarity"))
+    jobs = materialize(sets.select("job_id", "group"), "grouped-jobs")
+    pairs = (close.unionByName(same).join(jobs.toDF("x", "a"), "a").join(jobs.toDF("y", "b"), "b")
+             .where((F.col("x") < F.col("y")) | ((F.col("a") != F.col("b")) & (F.col("x") != F.col("y")))))
+    return pairs.select(F.least("x", "y").alias("job_a"), F.greatest("x", "y").alias("job_b"), "similarity")

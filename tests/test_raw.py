@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from jobstar.functions.keys import coerce_id
 from jobstar.plans import jobs
+from jobstar.sources.tables import read_versioned
 
 from tests import builders
 
@@ -131,3 +132,22 @@ def test_stored_ids_are_whole_numbers(spark):
     texts = ["12.0", " 7", "3.0000000001", "1e3", "x", "", "-4", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r[0] for r in df.orderBy("i").select(coerce_id("t")).collect()] == [12, 7, None, None, None, None, -4, None]
+
+
+def test_mistyped_values_inside_nested_fields_are_null(spark, scratch):
+    odd = {"id": 7, "salary": {"from": 1.5, "to": "2", "type": 3, "currency": True}, "location": {"places": [{"city": 5}, {"city": "Łódź"}]},
+           "seniority": ["Mid", 4], "tiles": {"values": [{"type": "requirement", "value": 10}, {"type": "requirement", "value": "10"}, {"type": 1, "value": "x"}]}}
+    folder = builders.write_raw(spark, f"{scratch}/raw", [(builders.PATH_A, builders.envelope([odd, {"id": "b", "tiles": "none"}]), T0)])
+    first, second = sorted(jobs.raw_snapshot_scan(spark, folder).collect(), key=lambda r: r.pos)
+    assert first.id is None and tuple(first.salary) == (1.5, None, None, None) and first.seniority == ["Mid", None]
+    assert [p and p.city for p in first.location.places] == [None, "Łódź"]
+    assert [tuple(t) for t in first.tiles["values"]] == [("requirement", None), ("requirement", "10"), (None, "x")]
+    assert second.id == "b" and second.tiles is None
+    assert {r.requirement_name for r in jobs.first_mention(spark, folder).collect()} == {None, "10"}
+
+
+def test_quarantine_list_is_written(spark, scratch):
+    folder = _layer(spark, scratch)
+    jobs.raw_snapshot_scan(spark, folder)
+    listed = read_versioned(spark, jobs.quarantine_folder(spark), "path string, reason string").collect()
+    assert sorted(r.reason for r in listed) == ["empty", "incomplete", "no_postings", "no_postings", "not_json", "not_json", "unexpected"]
