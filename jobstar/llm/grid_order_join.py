@@ -8,6 +8,8 @@ any other is split in halves, down to pairs of blocks. Those are compared as mat
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -137,26 +139,32 @@ def block_links(table: pa.Table, cosine: float, width: int) -> pa.Table:
 def link_vectors(vectors: DataFrame, vector: str = "embedding", key: str = "vec_id", cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` per row of ``vectors``.
 
-    Null and zero vectors and those with null or non-finite components link with nothing, and so
-    do vectors of another length than the most common one. Equal vectors are compared as one
-    and counted as many. A component is named by its smallest key, whose row is kept.
+    Null and zero vectors and those with null or non-finite components link with nothing. Vectors
+    are compared with all others of their length, one length after another; there is one per
+    model that made them. Equal vectors are compared as one and counted as many. A component is
+    named by its smallest key, whose row is kept. Rows with equal keys are one vector to the
+    graph and are returned each.
     """
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-    lengths = rows.where(usable(F.col("vector"))).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = lengths["n"] if lengths else 0
-    good = rows.where(usable(F.col("vector")) & (F.size("vector") == width) & F.col("vec_id").isNotNull())
+    fit = F.coalesce(usable(F.col("vector")), F.lit(False)) & F.col("vec_id").isNotNull()
+    good = rows.where(fit)
     classes = materialize(good.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("size")), "vector-classes")
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not width:
-        return alone
-    blocks = ordered_blocks(classes, width, cosine)
-    pairs = near_blocks(blocks, cosine).select("left", "right")
-    held = blocks.select("block", "nodes", "sizes", "vectors")
-    joined = (pairs.join(held.withColumnRenamed("block", "left"), "left").join(held.toDF("right", "nodes2", "sizes2", "vectors2"), "right"))
-    links = materialize(joined.groupBy("left", "right").applyInArrow(lambda t: block_links(t, cosine, width), "node long, links long, root long"), "vector-links")
+    alone = lambda those: those.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    widths = [r[0] for r in classes.select(F.size("vector")).distinct().collect()]
+    if not widths:
+        return alone(rows)
+    links = reduce(DataFrame.unionByName, [links_of_length(classes.where(F.size("vector") == width), width, cosine) for width in widths])
     groups = connected_components(links.select("node", "root"), "node", "root")
     found = (classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left")
              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
     joined = good.join(found, "vector").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    rest = rows.where(~(usable(F.col("vector")) & (F.coalesce(F.size("vector"), F.lit(-1)) == width) & F.col("vec_id").isNotNull()))
-    return joined.unionByName(rest.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")))
+    return joined.unionByName(alone(rows.where(~fit)))
+
+
+def links_of_length(classes: DataFrame, width: int, cosine: float) -> DataFrame:
+    """``node``, its ``links`` and a ``root`` that they reach, per pair of blocks of distinct vectors with ``width`` components."""
+    blocks = ordered_blocks(classes, width, cosine)
+    pairs = near_blocks(blocks, cosine).select("left", "right")
+    held = blocks.select("block", "nodes", "sizes", "vectors")
+    joined = (pairs.join(held.withColumnRenamed("block", "left"), "left").join(held.toDF("right", "nodes2", "sizes2", "vectors2"), "right"))
+    return materialize(joined.groupBy("left", "right").applyInArrow(lambda t: block_links(t, cosine, width), "node long, links long, root long"), "vector-links")

@@ -57,22 +57,29 @@ def ngram_sets(texts: pa.Array, size: int):
 def bit_sketch(grams: np.ndarray) -> bytes:
     """Parity of the number of n-grams in each of 64 or more equal parts of the hash range.
 
-    A set of ``n`` gets between 4n and 8n bits. Neighbouring bits of a longer sketch make up those of a shorter one.
+    A set of ``n`` gets between n and 2n bits. Unlike sets differ in about half of them, and ones that
+    may link in a quarter at most. Neighbouring bits of a longer sketch make up those of a shorter one.
     """
-    bits = max(6, (4 * len(grams)).bit_length())
+    bits = max(6, len(grams).bit_length())
     return np.packbits(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1).tobytes()
 
 
+def set_digests(row: np.ndarray, grams: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of n-grams of each row and a hash of its whole set."""
+    count = np.bincount(row, minlength=rows)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+    stops = np.concatenate([[0], np.cumsum(count)])
+    return count, mix(sums[stops[1:]] - sums[stops[:-1]] + count.astype(np.uint64))
+
+
 def set_columns(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest``, a hash of the whole set, and its bit ``sketch``."""
 
     def run(texts: pa.Array) -> pa.Array:
         count, digest, sketches = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.uint64), []
         for low, high, row, grams in ngram_sets(texts, size):
-            count[low:high] = np.bincount(row, minlength=high - low)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+            count[low:high], digest[low:high] = set_digests(row, grams, high - low)
             stops = np.concatenate([[0], np.cumsum(count[low:high])])
-            digest[low:high] = mix(sums[stops[1:]] - sums[stops[:-1]] + count[low:high].astype(np.uint64))
             sketches += [bit_sketch(grams[a:b]) for a, b in zip(stops[:-1], stops[1:])]
         return pa.StructArray.from_arrays([pa.array(count), pa.array(digest.view(np.int64)), pa.array(sketches, pa.binary())],
                                           names=["n_shingles", "digest", "sketch"])
@@ -118,26 +125,25 @@ def sketch_keys(row: np.ndarray, grams: np.ndarray, percent: int) -> tuple[np.nd
 
 
 def candidate_stars(docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
-    """``leader`` and ``member``: documents that share a part of their sketches with a smaller one.
+    """``leader`` and ``member``: digests of sets that share a part of their sketches. All that share one have the same leader.
 
-    A task sends its keys in one row per bucket. Of documents with equal sets in a task, one stands for all.
+    A task sends its keys in one row per bucket. Documents with equal sets are one from the start,
+    wherever they lie, so that the order of the rows doesn't matter.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches):
         owners, keys, seen = [], [], set()
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for low, high, row, grams in ngram_sets(batch.column(1), size):
-                begin = np.searchsorted(row, np.arange(high - low + 1))
+            for low, high, row, grams in ngram_sets(batch.column(0), size):
+                count, digest = set_digests(row, grams, high - low)
                 fresh = np.zeros(high - low, bool)
-                for i in np.flatnonzero(np.diff(begin)):
-                    mark = grams[begin[i]:begin[i + 1]].sum() ^ np.uint64(begin[i + 1] - begin[i])
-                    fresh[i] = mark not in seen
-                    seen.add(mark)
+                for i in np.flatnonzero(count):
+                    fresh[i] = digest[i] not in seen
+                    seen.add(digest[i])
                 chosen = fresh[row]
                 owner, found = sketch_keys(row[chosen], grams[chosen], percent)
-                owners.append(ids[low:high][owner])
+                owners.append(digest[owner])
                 keys.append(found)
         if not keys:
             return
@@ -148,21 +154,21 @@ def candidate_stars(docs: DataFrame, text: str, key: str, size: int, percent: in
         stops = np.searchsorted(bucket, np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(stops)):
             who, many = np.unique(owner[stops[b]:stops[b + 1]], return_counts=True)
-            yield pa.RecordBatch.from_pylist([{"bucket": int(b), "docs": squeeze(who.astype(np.int64)), "counts": squeeze(many.astype(np.uint32)),
+            yield pa.RecordBatch.from_pylist([{"bucket": int(b), "docs": squeeze(who), "counts": squeeze(many.astype(np.uint32)),
                                                "keys": found[stops[b]:stops[b + 1]].tobytes()}],
                                              pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary())]))
 
     def meet(table: pa.Table) -> pa.Table:
-        owner = np.repeat(unpacked(table, "docs", np.int64), unpacked(table, "counts", np.uint32))
+        owner = np.repeat(unpacked(table, "docs", np.uint64), unpacked(table, "counts", np.uint32))
         found = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
         order = np.argsort(found)
         owner, found = owner[order], found[order]
         first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
         leader = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(found))))
         pairs = np.unique(np.stack([leader, owner])[:, leader != owner], axis=1)
-        return pa.table({"leader": pairs[0], "member": pairs[1]})
+        return pa.table({"leader": pairs[0].view(np.int64), "member": pairs[1].view(np.int64)})
 
-    sent = docs.select(F.col(key).cast("long"), F.col(text)).where(F.col(key).isNotNull()).mapInArrow(
+    sent = docs.where(F.col(key).isNotNull()).select(text).mapInArrow(
         send, "bucket int, docs binary, counts binary, keys binary")
     return sent.groupBy("bucket").applyInArrow(meet, "leader long, member long").distinct()
 
@@ -270,9 +276,8 @@ def join_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", siz
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("node"))
     node_of = filled.select("doc_id", "digest").distinct().join(classes, "digest").select("doc_id", "node")
     found = candidate_stars(docs, text, key, size, percent)
-    stars = materialize(found.join(node_of.toDF("leader", "_leader"), "leader").join(node_of.toDF("member", "_member"), "member")
-                        .select(F.least("_leader", "_member").alias("leader"), F.greatest("_leader", "_member").alias("member"))
-                        .where("leader != member").distinct(), "ngram-stars")
+    stars = materialize(found.join(classes.toDF("leader", "_leader"), "leader").join(classes.toDF("member", "_member"), "member")
+                        .select(F.col("_leader").alias("leader"), F.col("_member").alias("member")), "ngram-stars")
     nodes = (filled.join(classes, "digest").where("doc_id = node").select("node", "n_shingles", "sketch").dropDuplicates(["node"]))
     possible = linked_members(stars.toDF("leader", "node"), nodes, percent, BLOCK)
     families = materialize(connected_components(possible, "a", "b"), "ngram-families")

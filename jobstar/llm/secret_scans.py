@@ -2,12 +2,13 @@
 
 Every text starts a worklist. A layer is scanned, then everything in it that decodes opens a
 further layer, until nothing new decodes. Matches in a decoded layer are mapped back to the
-characters of the original text that hold them. A layer equal to one of the layers around it
-is a cycle and is not opened again.
+characters of the original text that hold them. A layer with the text and place of one that was
+opened before is not opened again, nor is one equal to a layer around it, which is a cycle.
 
 Base64 is read on over line ends. What does not decode from its first character, such as one
 that follows a URL path, is tried again after each separator. Compressed data within compressed
-data is opened until no known header is left.
+data is opened until no known header is left, up to ``MOST_EXPANDED`` bytes a layer, so that a few
+kilobytes of hostile text can't fill an executor.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ LEAST_CODED, LEAST_READABLE = 16, 9
 INFLATE = partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
 MAGIC = {b"\x1f\x8b": INFLATE, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor,
          b"x\x01": INFLATE, b"x\x9c": INFLATE, b"x\xda": INFLATE, b"x^": INFLATE}
+#: Bytes read of one compressed layer. Text that people write never expands this far.
+MOST_EXPANDED = 64 << 20
 REDACTED = "[secret]"
 SCAN_TYPE = "n_assign long, n_access long, n_hex long, base array<string>, spans array<string>, redacted string"
 
@@ -93,9 +96,11 @@ def _expanded(raw: bytes) -> tuple[bytes, int]:
     while opener := next((opener for magic, opener in MAGIC.items() if rest.startswith(magic)), None):
         stream = opener()
         try:
-            part = stream.decompress(rest)
+            part = stream.decompress(rest, MOST_EXPANDED)
         except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
             break
+        if len(part) == MOST_EXPANDED:
+            return part, len(raw)
         if not stream.eof:
             break
         parts.append(part)
@@ -184,9 +189,12 @@ def scan(text: str) -> tuple[list[Span], list[Span]]:
     """Spans in the text as it stands, and the spans of all layers, both sorted and without repeats."""
     base = find_secrets(text)
     every = set(base)
-    work = Layer(text, range(len(text)), range(1, len(text) + 1)).inner()
+    work, opened = Layer(text, range(len(text)), range(1, len(text) + 1)).inner(), set()
     while work:
         layer = work.pop()
+        if (mark := (layer.text, layer.starts[0], layer.ends[-1])) in opened:
+            continue
+        opened.add(mark)
         every |= {(layer.starts[a], kind, layer.ends[b - 1]) for a, kind, b in find_secrets(layer.text)}
         work += layer.inner()
     return base, sorted(every)
@@ -210,7 +218,8 @@ def scan_column(text: Column) -> Column:
     """Struct per text: matches per kind and ``base`` spans of the plain text, ``spans`` of all
     layers, and the ``redacted`` text, null where there is nothing to redact.
 
-    Spans read ``kind:start:end`` in code points, end exclusive. A null text has no spans.
+    Spans read ``kind:start:end`` in code points, end exclusive. A null or empty text has no spans. Very
+    long texts are scanned whole.
     """
 
     def run(texts: pa.Array) -> pa.Array:
