@@ -44,7 +44,7 @@ INFLATE = partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
 MAGIC = {b"\x1f\x8b": INFLATE, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor,
          b"x\x01": INFLATE, b"x\x9c": INFLATE, b"x\xda": INFLATE, b"x^": INFLATE}
 #: Bytes read of one compressed layer. Text that people write never expands this far.
-MOST_EXPANDED = 64 << 20
+MOST_EXPANDED = 8 << 20
 REDACTED = "[secret]"
 SCAN_TYPE = "n_assign long, n_access long, n_hex long, base array<string>, spans array<string>, redacted string"
 
