@@ -55,12 +55,13 @@ def ngram_sets(texts: pa.Array, size: int):
 
 
 def bit_sketch(grams: np.ndarray) -> bytes:
-    """Parity of the number of n-grams in each of 64 or more equal parts of the hash range.
+    """Parity of the number of n-grams in each of 256 or more equal parts of the hash range.
 
-    A set of ``n`` gets between n and 2n bits. Unlike sets differ in about half of them, and ones that
-    may link in a quarter at most. Neighbouring bits of a longer sketch make up those of a shorter one.
+    A set of ``n`` gets between 2n and 4n bits. With fewer, sets that are alike but not enough to link
+    pass too often, and chains of them grow into large families. Neighbouring bits of a longer sketch
+    make up those of a shorter one.
     """
-    bits = max(6, len(grams).bit_length())
+    bits = max(8, (2 * len(grams)).bit_length())
     return np.packbits(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1).tobytes()
 
 
