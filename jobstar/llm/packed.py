@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 #: ``bucket`` says where rows meet and ``chunk`` whom they came from or go to.
 PACKED = "bucket int, chunk int, keys binary, counts binary, extra binary"
@@ -23,6 +24,17 @@ def unsqueeze(data: bytes, kind) -> np.ndarray:
     return np.cumsum(steps, dtype=kind) if kind.kind in "iu" else steps
 
 
+def compressed(values: np.ndarray) -> bytes:
+    """Bytes of an array with equal byte positions together; small numbers take little room."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def restored(data: bytes, kind) -> np.ndarray:
+    """The array behind ``compressed`` bytes."""
+    kind = np.dtype(kind)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def packed_rows(bucket: np.ndarray, buckets: int, chunk: int, *columns: np.ndarray) -> pa.Table:
     """One row per bucket that has keys; ``columns`` are the keys and up to two values for each."""
     order = np.argsort(bucket, kind="stable")

@@ -1,17 +1,21 @@
 """Score texts by a probabilistic suffix tree over words, learned from the corpus.
 
-States are contexts: none, or the word before. A word is kept as a context when its
-successors coincide far more often than words do in general; otherwise the shorter state
-applies. A kept state shares its probability between successors seen at least twice and the
-general distribution. The counts grow with the corpus and are never held in one place:
-documents are grouped into chunks, chunks send the hashed words and word pairs they hold to
-buckets, and buckets sum them and answer each chunk with the counts it needs. Of the chunks that
-hold a repeated pair, one adds it to the totals of its context.
+States are contexts: none, the word before, or the two words before. A context is kept when its
+successors coincide far more often than those of the next shorter one; otherwise the shorter state
+applies. A kept state gives each successor its count less one, and what that leaves over to the
+distribution of the shorter state, so a successor seen once says nothing by itself.
+
+The counts grow with the corpus and are never held in one place. Documents are grouped into
+chunks of bounded size. Chunks first send shortened keys of their word pairs, to learn which ones
+the corpus repeats. Only those, and the triples they form, are then counted by their full hashes:
+buckets sum them and answer each chunk in the order of its keys. Of the chunks that hold a
+repeated sequence, one adds it to the totals of its context.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.llm.arrays import RangeHash, lower_ascii, mix, slices, utf8, words
-from jobstar.llm.packed import PACKED, SCHEMA, packed_rows, squeeze, summed, unpacked, unsqueeze
+from jobstar.llm.packed import PACKED, compressed, packed_rows, restored, summed, unpacked
 
 END = np.uint64(0x5EED0F7E47E11D)
-#: A context is kept when its successors coincide this many times as often as words in general.
+#: A context is kept when its successors coincide this many times as often as after the shorter one.
 DIVERGENCE = 4.0
-#: Share of a repeated successor's probability that goes to the general distribution.
-DISCOUNT = 0.2
+#: Bytes of text in a chunk, about; a longer text is still taken whole.
+CHUNK_BYTES = 24 << 20
+#: Bits of a shortened key beyond those that number all tokens. Each one halves the share of pairs taken for repeated ones.
+SPARE_BITS = 3
 HALF = np.uint64(32)
-#: Steps in which the share of repeated successors is sent.
-SHARES = 65535
+#: Kinds of messages: which pairs are repeated, counts of sequences, and what follows them.
+MARKS, COUNTS, STATES = range(3)
+MESSAGE = "kind int, chunk int, bucket int, keys binary, counts binary, extra binary"
+MESSAGES = pa.schema([(name, pa.int32()) for name in ("kind", "chunk", "bucket")] + [(name, pa.binary()) for name in ("keys", "counts", "extra")])
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORE_NAMES = [column.split()[0] for column in SCORES.split(", ")]
 
 
 def tokens(texts: pa.Array):
@@ -43,21 +52,10 @@ def tokens(texts: pa.Array):
         yield low, high, np.insert(found.row, stops, np.arange(high - low)), np.insert(RangeHash(part).of(found.start, found.end), stops, END)
 
 
-def pair_keys(row: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of every token with a word before it, and a key for the two words."""
-    at = np.flatnonzero(row[1:] == row[:-1]) + 1
-    return at, mix(token[at - 1] + mix(token[at]))
-
-
-def _counted(trained: np.ndarray, texts: pa.Array, pairs: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct words, or word pairs, of some texts with their counts in training texts."""
-    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
-    for low, high, row, token in tokens(texts):
-        at, found = pair_keys(row, token) if pairs else (slice(None), token)
-        part = summed(found, trained[low:high][row[at]].astype(np.uint32))
-        keys.append(part[0])
-        counts.append(part[1].astype(np.uint32))
-    return summed(np.concatenate(keys), np.concatenate(counts))
+def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct tokens of some texts with their counts."""
+    parts = [summed(token, np.ones(len(token), np.uint32)) for _, _, _, token in tokens(texts)]
+    return summed(*(np.concatenate([np.empty(0, kind), *column]) for kind, column in zip((np.uint64, np.uint32), zip(*parts) if parts else ((), ()))))
 
 
 def corpus_totals(docs: DataFrame, buckets: int) -> tuple[int, int, float]:
@@ -66,7 +64,7 @@ def corpus_totals(docs: DataFrame, buckets: int) -> tuple[int, int, float]:
     def send(batches):
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.uint32)
         for batch in batches:
-            more = _counted(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), False)
+            more = _counted(batch.column(0))
             keys, counts = summed(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
             counts = counts.astype(np.uint32)
         yield from packed_rows((keys % np.uint64(buckets)).astype(np.int64), buckets, 0, keys, counts).to_batches()
@@ -75,136 +73,225 @@ def corpus_totals(docs: DataFrame, buckets: int) -> tuple[int, int, float]:
         _, counts = summed(unpacked(table, "keys", np.uint64), unpacked(table, "counts", np.uint32).astype(np.float64))
         return pa.table({"n": [counts.sum()], "v": [float((counts > 0).sum())], "q": [(counts * counts).sum()]})
 
-    trained = docs.where("_trained").select("_trained", "_text")
+    trained = docs.where("_trained").select("_text")
     n, v, q = (trained.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(total, "n double, v double, q double")
                .agg(F.sum("n"), F.sum("v"), F.sum("q")).first())
     return int(n or 0), int(v or 0), (q or 0.0) / max(1.0, (n or 0.0) ** 2)
 
 
+def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row and hash of every token, the tokens with a word before them, and a key for these two words."""
+    rows, found = [np.empty(0, np.int32)], [np.empty(0, np.uint64)]
+    for low, _, row, token in tokens(texts):
+        rows.append((row + low).astype(np.int32))
+        found.append(token)
+    row, token = np.concatenate(rows), np.concatenate(found)
+    at = np.flatnonzero(row[1:] == row[:-1]) + 1
+    return row, token, at, longer(token[at - 1], token[at])
+
+
+def longer(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Keys of sequences made longer by one token."""
+    return mix(before + mix(token))
+
+
+def distinct(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, how many of each are counted, and the place of every key among them."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)]
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(first) - 1
+    known = ranked[first]
+    return known, np.bincount(place[counted], minlength=len(known)).astype(np.uint64), place
+
+
+class Listed(NamedTuple):
+    """The sequences of one chunk whose counts matter."""
+
+    row: np.ndarray
+    #: For one, two and three tokens: the listed sequence that ends at each token, -1 where there is none.
+    ending: list[np.ndarray]
+    keys: np.ndarray
+    counts: np.ndarray
+    #: The listed sequence without the last token, -1 for single tokens.
+    context: np.ndarray
+
+
+def listed(texts: pa.Array, trained: np.ndarray, repeated: np.ndarray) -> Listed:
+    """All words, the pairs marked as ``repeated``, and the triples made of two such pairs."""
+    row, token, at, pair = sequences(texts)
+    counted = trained[row]
+    words_, word_counts, ending = distinct(token, counted)
+    pairs, pair_counts, place = distinct(pair, counted[at])
+    marked = repeated[place]
+    at, pair, place = at[marked], pair[marked], place[marked]
+    slot = np.cumsum(repeated, dtype=np.int64) - 1
+    second = np.full(len(token), -1, np.int64)
+    second[at] = slot[place]
+    # A marked pair right after another one in the same text makes a triple.
+    follows = np.flatnonzero(at[1:] == at[:-1] + 1) + 1
+    follows = follows[row[at[follows]] == row[at[follows] - 2]]
+    triples, triple_counts, third_place = distinct(longer(pair[follows - 1], token[at[follows]]), counted[at[follows]])
+    third = np.full(len(token), -1, np.int64)
+    third[at[follows]] = third_place
+
+    keys = np.concatenate([words_, pairs[repeated], triples])
+    order = np.argsort(keys)
+    rank = np.empty(len(keys), np.int32)
+    rank[order] = np.arange(len(keys), dtype=np.int32)
+    first_pair, first_triple = len(words_), len(keys) - len(triples)
+    ends = [rank[ending]]
+    for index, start in ((second, first_pair), (third, first_triple)):
+        held = index >= 0
+        moved = np.full(len(token), -1, np.int32)
+        moved[held] = rank[start + index[held]]
+        ends.append(moved)
+    context = np.full(len(keys), -1, np.int32)
+    for shorter, these in zip(ends, ends[1:]):
+        held = np.flatnonzero(these >= 0)
+        context[these[held]] = shorter[held - 1]
+    return Listed(row, ends, keys[order], np.concatenate([word_counts, pair_counts[repeated], triple_counts])[order], context)
+
+
+def message(kind: int, chunk: int, bucket: int, keys: np.ndarray | None, *columns: np.ndarray) -> dict:
+    held = {name: compressed(c) for name, c in zip(("counts", "extra"), columns)}
+    return {"kind": kind, "chunk": chunk, "bucket": bucket, "keys": None if keys is None else compressed(np.diff(keys, prepend=np.uint64(0))),
+            "counts": None, "extra": None} | held
+
+
+def to_buckets(kind: int, chunk: int, buckets: int, keys: np.ndarray, *columns: np.ndarray, shift: int = 0) -> pa.Table:
+    """Messages with sorted keys, one per range of keys; a range is a bucket. ``shift`` cuts low bits of the keys off."""
+    stops = np.searchsorted(((keys >> HALF) * np.uint64(buckets)) >> HALF, np.arange(buckets + 1, dtype=np.uint64))
+    return pa.Table.from_pylist([message(kind, chunk, int(b), keys[stops[b]:stops[b + 1]] >> np.uint64(shift), *(c[stops[b]:stops[b + 1]] for c in columns))
+                                 for b in np.flatnonzero(np.diff(stops))], MESSAGES)
+
+
+def received(table: pa.Table, name: str, kind) -> np.ndarray:
+    """One column of all messages as one array."""
+    parts = [restored(x, kind) for x in table[name].to_pylist()]
+    return np.concatenate([np.empty(0, kind), *(map(np.cumsum, parts) if name == "keys" else parts)]).astype(kind)
+
+
+def answered(table: pa.Table, kind: int, name: str, dtype) -> np.ndarray:
+    """The answers of one kind in the order of the keys that were asked."""
+    return received(table.filter(pc.equal(table["kind"], kind)).sort_by("bucket"), name, dtype)
+
+
+def answers(kind: int, asked: pa.Table, *columns: np.ndarray) -> pa.Table:
+    """Values for the keys of each asking message, without the keys."""
+    sizes = [len(restored(x, np.uint64)) for x in asked["keys"].to_pylist()]
+    stops = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    return pa.Table.from_pylist([message(kind, chunk, bucket, None, *(c[low:high] for c in columns)) for chunk, bucket, low, high in
+                                 zip(asked["chunk"].to_pylist(), asked["bucket"].to_pylist(), stops, stops[1:])], MESSAGES)
+
+
 def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text: str = "text", key: str = "doc_id") -> DataFrame:
     """Base-10 log probabilities of every text under single-word counts and under the tree.
 
     ``held_out`` says, from the key, which rows the counts leave out. Words are runs without
     white space, A-Z folded, and each text ends with an end token, so a null or empty text has one
-    token. Rows with equal keys are scored one by one. Contexts are at most one word long.
+    token. Rows with equal keys are scored one by one. Contexts are up to two words long.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(partitions, -(-size // CHUNK_BYTES))
     source = docs.select(F.pmod(F.xxhash64(key, F.length(text)), F.lit(buckets)).cast("int").alias("chunk"), F.col(key).cast("long").alias("_key"),
                          (~F.coalesce(held_out(F.col(key)), F.lit(False))).alias("_trained"), F.col(text).alias("_text"))
-    total, distinct, coincide = corpus_totals(source, buckets)
-    spread = np.uint64(buckets)
-
-    def send(pairs: bool):
-        def run(table: pa.Table) -> pa.Table:
-            keys, counts = _counted(table["_trained"].to_numpy(), table["_text"].combine_chunks(), pairs)
-            return packed_rows(((keys >> HALF) % spread).astype(np.int64), buckets, table["chunk"][0].as_py(), keys, counts.astype(np.uint32))
-        return run
-
-    def pair_counts(table: pa.Table) -> tuple[np.ndarray, ...]:
-        keys, counts = unpacked(table, "keys", np.uint64), unpacked(table, "counts", np.uint32)
-        known, sums = summed(keys, counts.astype(np.int64))
-        return keys, counts, known, sums
-
-    def answer_pairs(table: pa.Table) -> pa.Table:
-        """To each chunk: its pairs that other chunks hold too and that training texts repeat."""
-        _, _, known, sums = pair_counts(table)
-        rows = []
-        for chunk, keys, counts in zip(table["chunk"].to_pylist(), table["keys"].to_pylist(), table["counts"].to_pylist()):
-            keys, counts = unsqueeze(keys, np.uint64), unsqueeze(counts, np.uint32)
-            every = sums[np.searchsorted(known, keys)]
-            tell = (every > 1) & (every != counts)
-            if tell.any():
-                rows.append({"bucket": 2, "chunk": chunk, "keys": squeeze(keys[tell]), "counts": squeeze(every[tell].astype(np.uint32)), "extra": b""})
-        return pa.Table.from_pylist(rows, SCHEMA)
-
-    def name_pairs(table: pa.Table) -> pa.Table:
-        """Every repeated pair with its count, to one of the chunks that hold it."""
-        keys, _, known, sums = pair_counts(table)
-        _, first = np.unique(keys, return_index=True)
-        again = sums > 1
-        sizes = [len(x) // 8 for x in table["keys"].to_pylist()]
-        holder = np.repeat(np.arange(len(sizes)), sizes)[first[again]]
-        rows = []
-        for i, chunk in enumerate(table["chunk"].to_pylist()):
-            if (own := holder == i).any():
-                rows.append({"bucket": 0, "chunk": chunk, "keys": squeeze(known[again][own]), "counts": squeeze(sums[again][own].astype(np.uint32)), "extra": b""})
-        return pa.Table.from_pylist(rows, SCHEMA)
-
-    def contexts(texts: pa.Table, named: pa.Table) -> pa.Table:
-        """Per context: how many of its successors are repeated ones, and how often two coincide."""
-        keys, counts = unpacked(named, "keys", np.uint64), unpacked(named, "counts", np.uint32).astype(np.float64)
-        if not len(keys):
-            return SCHEMA.empty_table()
-        order = np.argsort(keys)
-        keys, counts, before = keys[order], counts[order], np.empty(len(keys), np.uint64)
-        for _, _, row, token in tokens(texts["_text"].combine_chunks()):
-            later, found = pair_keys(row, token)
-            at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-            held = keys[at] == found
-            before[at[held]] = token[later[held] - 1]
-        context, mass, same = summed(before, counts, counts * (counts - 1))
-        return packed_rows(((context >> HALF) % spread).astype(np.int64), buckets, -1, context, mass.astype(np.float32), same.astype(np.float32))
-
-    def answer_words(table: pa.Table) -> pa.Table:
-        """To each chunk: counts of its words and, for kept contexts, the share of repeated successors."""
-        asked = table.filter(pc.greater_equal(table["chunk"], 0))
-        told = table.filter(pc.less(table["chunk"], 0))
-        known, sums = summed(unpacked(asked, "keys", np.uint64), unpacked(asked, "counts", np.uint32).astype(np.int64))
-        context, mass, same = summed(unpacked(told, "keys", np.uint64), unpacked(told, "counts", np.float32).astype(np.float64), unpacked(told, "extra", np.float32).astype(np.float64))
-        share = np.zeros(len(known))
-        if len(context):
-            at = np.minimum(np.searchsorted(context, known), len(context) - 1)
-            kept = (context[at] == known) & (sums > 1)
-            kept &= same[at] >= DIVERGENCE * coincide * sums * (sums - 1.0)
-            share[kept] = np.minimum(1.0, mass[at][kept] / sums[kept])
-        rows = []
-        for chunk, keys, counts in zip(asked["chunk"].to_pylist(), asked["keys"].to_pylist(), asked["counts"].to_pylist()):
-            keys, counts = unsqueeze(keys, np.uint64), unsqueeze(counts, np.uint32)
-            at = np.searchsorted(known, keys)
-            tell = (sums[at] != counts) | (share[at] > 0)
-            rows.append({"bucket": 1, "chunk": chunk, "keys": squeeze(keys[tell]), "counts": squeeze(sums[at][tell].astype(np.uint32)),
-                         "extra": squeeze(np.round(share[at][tell] * SHARES).astype(np.uint16))})
-        return pa.Table.from_pylist(rows, SCHEMA)
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        trained, column = texts["_trained"].to_numpy().astype(bool), texts["_text"].combine_chunks()
-
-        def known(kind: int, pairs: bool):
-            rows = answers.filter(pc.equal(answers["bucket"], kind))
-            keys, counts = unpacked(rows, "keys", np.uint64), unpacked(rows, "counts", np.uint32)
-            own, mine = _counted(trained, column, pairs)
-            mine = mine.astype(np.int64)
-            at = np.searchsorted(own, keys)
-            mine[at] = counts
-            share = np.zeros(len(own), np.float32)
-            if not pairs:
-                share[at] = unpacked(rows, "extra", np.uint16) / SHARES
-            return own, mine, share
-
-        (word, count, share), (pair, together, _) = known(1, False), known(2, True)
-        out = {name: np.zeros(len(texts)) for name in ("n_tokens", "n_known", "base_score", "score")}
-        for low, high, row, token in tokens(column):
-            at = np.searchsorted(word, token)
-            general = (count[at] + 1) / (total + distinct + 1)
-            chance = general.copy()
-            later, keys = pair_keys(row, token)
-            before = at[later - 1]
-            state = share[before] > 0
-            later, before = later[state], before[state]
-            seen = together[np.searchsorted(pair, keys[state])]
-            weight = 1 - DISCOUNT
-            chance[later] = (weight * np.where(seen > 1, seen, 0) / np.maximum(1, count[before])
-                             + (1 - weight * share[before]) * general[later])
-            add = lambda v: np.bincount(row, v, minlength=high - low)
-            for name, value in (("n_tokens", None), ("n_known", count[at] > 0), ("base_score", np.log10(general)), ("score", np.log10(chance))):
-                out[name][low:high] = add(value)
-        return pa.table({"doc_id": texts["_key"], "held_out": pa.array(~trained), "n_tokens": out["n_tokens"].astype(np.int64),
-                         "n_known": out["n_known"].astype(np.int64), "train_tokens": np.full(len(texts), total, np.int64),
-                         "base_score": out["base_score"], "score": out["score"]})
+    total, vocabulary, coincide = corpus_totals(source, partitions)
+    shift = max(0, 64 - SPARE_BITS - total.bit_length())
+
+    def parts(texts: pa.Table) -> tuple[int, np.ndarray, pa.Array]:
+        return texts["chunk"][0].as_py(), texts["_trained"].to_numpy().astype(bool), texts["_text"].combine_chunks()
+
+    def repeated(told: pa.Table) -> np.ndarray:
+        return answered(told, MARKS, "counts", np.uint8).astype(bool)
+
+    def send_pairs(texts: pa.Table) -> pa.Table:
+        chunk, trained, column = parts(texts)
+        row, _, at, pair = sequences(column)
+        keys, counts, _ = distinct(pair, trained[row[at]])
+        return to_buckets(MARKS, chunk, buckets, keys, np.minimum(counts, 2).astype(np.uint8), shift=shift)
+
+    def mark_pairs(asked: pa.Table) -> pa.Table:
+        """Which pairs training texts seem to repeat; short keys let a few others through."""
+        keys = received(asked, "keys", np.uint64)
+        known, sums = summed(keys, received(asked, "counts", np.uint8).astype(np.int64))
+        return answers(MARKS, asked, (sums > 1)[np.searchsorted(known, keys)].astype(np.uint8))
+
+    def ask(texts: pa.Table, told: pa.Table) -> pa.Table:
+        if not len(texts):
+            return MESSAGES.empty_table()
+        chunk, trained, column = parts(texts)
+        own = listed(column, trained, repeated(told))
+        return to_buckets(COUNTS, chunk, buckets, own.keys, own.counts)
+
+    def answer_counts(asked: pa.Table) -> pa.Table:
+        """Counts in all training texts; one of the chunks that hold a sequence is told to report it."""
+        keys = received(asked, "keys", np.uint64)
+        known, sums = summed(keys, received(asked, "counts", np.uint64))
+        place = np.searchsorted(known, keys)
+        reporter = np.empty(len(known), np.int64)
+        reporter[place] = np.arange(len(keys))
+        return answers(COUNTS, asked, sums[place], (reporter[place] == np.arange(len(keys))).astype(np.uint8))
+
+    def report(texts: pa.Table, told: pa.Table) -> pa.Table:
+        """Per context: how often repeated successors follow beyond their first time, and how often two of them coincide."""
+        if not len(texts):
+            return MESSAGES.empty_table()
+        chunk, trained, column = parts(texts)
+        own = listed(column, trained, repeated(told))
+        counts = answered(told, COUNTS, "counts", np.uint64).astype(np.float64)
+        mine = (own.context >= 0) & (counts > 1) & (answered(told, COUNTS, "extra", np.uint8) > 0)
+        context, counts = own.context[mine], counts[mine]
+        mass, same = (np.bincount(context, x, minlength=len(own.keys)) for x in (counts - 1, counts * (counts - 1)))
+        held = np.flatnonzero(mass)
+        return to_buckets(STATES, chunk, buckets, own.keys[held], mass[held].astype(np.uint64), same[held].astype(np.float32))
+
+    def answer_states(asked: pa.Table, reports: pa.Table) -> pa.Table:
+        """Per sequence: how much its repeated successors weigh, and how likely two successors coincide."""
+        if not len(asked):
+            return MESSAGES.empty_table()
+        keys = received(asked, "keys", np.uint64)
+        known, counts = summed(keys, received(asked, "counts", np.uint64).astype(np.float64))
+        context, mass, same = summed(*(received(reports, *x) for x in (("keys", np.uint64), ("counts", np.uint64), ("extra", np.float32))))
+        weight, rate = np.zeros(len(known), np.uint64), np.zeros(len(known), np.float16)
+        at = np.searchsorted(known, context)
+        weight[at] = mass
+        rate[at] = same / np.maximum(1, counts[at] * (counts[at] - 1))
+        place = np.searchsorted(known, keys)
+        return answers(STATES, asked, weight[place], rate[place])
+
+    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
+        if not len(texts):
+            return pa.table({name: [] for name in SCORE_NAMES})
+        _, trained, column = parts(texts)
+        own = listed(column, trained, repeated(told))
+        counts = answered(told, COUNTS, "counts", np.uint64).astype(np.float64)
+        weight = answered(told, STATES, "counts", np.uint64).astype(np.float64)
+        rate = answered(told, STATES, "extra", np.float16).astype(np.float64)
+        row, seen = own.row, counts[own.ending[0]]
+        general = (seen + 1) / (total + vocabulary + 1)
+        chance = general.copy()
+        usual = np.full(len(row), coincide)
+        for states, longer_ones in zip(own.ending, own.ending[1:]):
+            later = np.flatnonzero((row[1:] == row[:-1]) & (states[:-1] >= 0)) + 1
+            state = states[later - 1]
+            kept = (weight[state] > 0) & (rate[state] >= DIVERGENCE * usual[later])
+            usual[later] = rate[state]
+            later, state = later[kept], state[kept]
+            end = longer_ones[later]
+            again = np.where(end >= 0, np.maximum(counts[end] - 1, 0), 0)
+            chance[later] = (again + (counts[state] - weight[state]) * chance[later]) / counts[state]
+        add = lambda values: np.bincount(row, values, minlength=len(texts))
+        return pa.table(dict(zip(SCORE_NAMES, (
+            texts["_key"], pa.array(~trained), add(None).astype(np.int64), add(seen > 0).astype(np.int64),
+            np.full(len(texts), total, np.int64), add(np.log10(general)), add(np.log10(chance))))))
 
     chunks = source.groupBy("chunk")
-    pairs = chunks.applyInArrow(send(True), PACKED).groupBy("bucket")
-    asked = chunks.applyInArrow(send(False), PACKED).unionByName(
-        chunks.cogroup(pairs.applyInArrow(name_pairs, PACKED).groupBy("chunk")).applyInArrow(contexts, PACKED))
-    answers = asked.groupBy("bucket").applyInArrow(answer_words, PACKED).unionByName(pairs.applyInArrow(answer_pairs, PACKED))
-    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORES)
+    marks = chunks.applyInArrow(send_pairs, MESSAGE).groupBy("bucket").applyInArrow(mark_pairs, MESSAGE)
+    asked = chunks.cogroup(marks.groupBy("chunk")).applyInArrow(ask, MESSAGE).groupBy("bucket")
+    told = marks.unionByName(asked.applyInArrow(answer_counts, MESSAGE))
+    reports = chunks.cogroup(told.groupBy("chunk")).applyInArrow(report, MESSAGE)
+    states = asked.cogroup(reports.groupBy("bucket")).applyInArrow(answer_states, MESSAGE)
+    return chunks.cogroup(told.unionByName(states).groupBy("chunk")).applyInArrow(score, SCORES)
