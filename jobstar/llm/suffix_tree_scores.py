@@ -7,7 +7,7 @@ distribution of the shorter state, so a successor seen once says nothing by itse
 
 The counts grow with the corpus and are never held in one place. Documents are grouped into
 chunks of bounded size. Chunks first send shortened keys of their word pairs, to learn which ones
-the corpus repeats. Only those, and the triples they form, are then counted by their full hashes:
+the corpus repeats. Only those, and the triples they form, are then counted by longer keys:
 buckets sum them and answer each chunk in the order of its keys. Of the chunks that hold a
 repeated sequence, one adds it to the totals of its context.
 """
@@ -33,6 +33,8 @@ DIVERGENCE = 4.0
 CHUNK_BYTES = 24 << 20
 #: Bits of a shortened key beyond those that number all tokens. Each one halves the share of pairs taken for repeated ones.
 SPARE_BITS = 3
+#: The same for the keys that are counted: one in 2^28 sequences may share its key with another.
+KEY_BITS = 28
 HALF = np.uint64(32)
 #: Kinds of messages: which pairs are repeated, counts of sequences, and what follows them.
 MARKS, COUNTS, STATES = range(3)
@@ -52,10 +54,25 @@ def tokens(texts: pa.Array):
         yield low, high, np.insert(found.row, stops, np.arange(high - low)), np.insert(RangeHash(part).of(found.start, found.end), stops, END)
 
 
-def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct tokens of some texts with their counts."""
-    parts = [summed(token, np.ones(len(token), np.uint32)) for _, _, _, token in tokens(texts)]
-    return summed(*(np.concatenate([np.empty(0, kind), *column]) for kind, column in zip((np.uint64, np.uint32), zip(*parts) if parts else ((), ()))))
+def ordered(keys: np.ndarray) -> np.ndarray:
+    """Places of 64-bit keys in ascending order. Sorting values with the place in their low bits beats ``argsort``."""
+    low = np.uint64(len(keys).bit_length())
+    ranked = (keys >> low << low) | np.arange(len(keys), dtype=np.uint64)
+    ranked.sort()
+    order = (ranked & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    found = keys[order]
+    return order if (found[1:] >= found[:-1]).all() else order[np.argsort(found, kind="stable")]
+
+
+def distinct(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, the place of every key among them, and the sums of its values."""
+    order = ordered(keys)
+    ranked = keys[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)]
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    first = np.flatnonzero(new)
+    return ranked[first], place, *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
 
 
 def corpus_totals(docs: DataFrame, buckets: int) -> tuple[int, int, float]:
@@ -64,8 +81,9 @@ def corpus_totals(docs: DataFrame, buckets: int) -> tuple[int, int, float]:
     def send(batches):
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.uint32)
         for batch in batches:
-            more = _counted(batch.column(0))
-            keys, counts = summed(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
+            found = np.concatenate([np.empty(0, np.uint64), *(token for _, _, _, token in tokens(batch.column(0)))])
+            more, _, often = distinct(found, np.ones(len(found), np.uint32))
+            keys, _, counts = distinct(np.concatenate([keys, more]), np.concatenate([counts, often]).astype(np.uint32))
             counts = counts.astype(np.uint32)
         yield from packed_rows((keys % np.uint64(buckets)).astype(np.int64), buckets, 0, keys, counts).to_batches()
 
@@ -95,17 +113,6 @@ def longer(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before + mix(token))
 
 
-def distinct(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, how many of each are counted, and the place of every key among them."""
-    order = np.argsort(keys)
-    ranked = keys[order]
-    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)]
-    place = np.empty(len(keys), np.int32)
-    place[order] = np.cumsum(first) - 1
-    known = ranked[first]
-    return known, np.bincount(place[counted], minlength=len(known)).astype(np.uint64), place
-
-
 class Listed(NamedTuple):
     """The sequences of one chunk whose counts matter."""
 
@@ -121,9 +128,9 @@ class Listed(NamedTuple):
 def listed(texts: pa.Array, trained: np.ndarray, repeated: np.ndarray) -> Listed:
     """All words, the pairs marked as ``repeated``, and the triples made of two such pairs."""
     row, token, at, pair = sequences(texts)
-    counted = trained[row]
-    words_, word_counts, ending = distinct(token, counted)
-    pairs, pair_counts, place = distinct(pair, counted[at])
+    counted = trained[row].astype(np.uint64)
+    words_, ending, word_counts = distinct(token, counted)
+    pairs, place, pair_counts = distinct(pair, counted[at])
     marked = repeated[place]
     at, pair, place = at[marked], pair[marked], place[marked]
     slot = np.cumsum(repeated, dtype=np.int64) - 1
@@ -132,12 +139,12 @@ def listed(texts: pa.Array, trained: np.ndarray, repeated: np.ndarray) -> Listed
     # A marked pair right after another one in the same text makes a triple.
     follows = np.flatnonzero(at[1:] == at[:-1] + 1) + 1
     follows = follows[row[at[follows]] == row[at[follows] - 2]]
-    triples, triple_counts, third_place = distinct(longer(pair[follows - 1], token[at[follows]]), counted[at[follows]])
+    triples, third_place, triple_counts = distinct(longer(pair[follows - 1], token[at[follows]]), counted[at[follows]])
     third = np.full(len(token), -1, np.int64)
     third[at[follows]] = third_place
 
     keys = np.concatenate([words_, pairs[repeated], triples])
-    order = np.argsort(keys)
+    order = ordered(keys)
     rank = np.empty(len(keys), np.int32)
     rank[order] = np.arange(len(keys), dtype=np.int32)
     first_pair, first_triple = len(words_), len(keys) - len(triples)
@@ -199,7 +206,7 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
     source = docs.select(F.pmod(F.xxhash64(key, F.length(text)), F.lit(buckets)).cast("int").alias("chunk"), F.col(key).cast("long").alias("_key"),
                          (~F.coalesce(held_out(F.col(key)), F.lit(False))).alias("_trained"), F.col(text).alias("_text"))
     total, vocabulary, coincide = corpus_totals(source, partitions)
-    shift = max(0, 64 - SPARE_BITS - total.bit_length())
+    short, shift = (max(0, 64 - spare - total.bit_length()) for spare in (SPARE_BITS, KEY_BITS))
 
     def parts(texts: pa.Table) -> tuple[int, np.ndarray, pa.Array]:
         return texts["chunk"][0].as_py(), texts["_trained"].to_numpy().astype(bool), texts["_text"].combine_chunks()
@@ -210,27 +217,26 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
     def send_pairs(texts: pa.Table) -> pa.Table:
         chunk, trained, column = parts(texts)
         row, _, at, pair = sequences(column)
-        keys, counts, _ = distinct(pair, trained[row[at]])
-        return to_buckets(MARKS, chunk, buckets, keys, np.minimum(counts, 2).astype(np.uint8), shift=shift)
+        keys, _, counts = distinct(pair, trained[row[at]].astype(np.uint32))
+        return to_buckets(MARKS, chunk, buckets, keys, np.minimum(counts, 2).astype(np.uint8), shift=short)
 
     def mark_pairs(asked: pa.Table) -> pa.Table:
         """Which pairs training texts seem to repeat; short keys let a few others through."""
         keys = received(asked, "keys", np.uint64)
-        known, sums = summed(keys, received(asked, "counts", np.uint8).astype(np.int64))
-        return answers(MARKS, asked, (sums > 1)[np.searchsorted(known, keys)].astype(np.uint8))
+        _, place, sums = distinct(keys, received(asked, "counts", np.uint8).astype(np.int64))
+        return answers(MARKS, asked, (sums > 1).astype(np.uint8)[place])
 
     def ask(texts: pa.Table, told: pa.Table) -> pa.Table:
         if not len(texts):
             return MESSAGES.empty_table()
         chunk, trained, column = parts(texts)
         own = listed(column, trained, repeated(told))
-        return to_buckets(COUNTS, chunk, buckets, own.keys, own.counts)
+        return to_buckets(COUNTS, chunk, buckets, own.keys, own.counts, shift=shift)
 
     def answer_counts(asked: pa.Table) -> pa.Table:
         """Counts in all training texts; one of the chunks that hold a sequence is told to report it."""
         keys = received(asked, "keys", np.uint64)
-        known, sums = summed(keys, received(asked, "counts", np.uint64))
-        place = np.searchsorted(known, keys)
+        known, place, sums = distinct(keys, received(asked, "counts", np.uint64))
         reporter = np.empty(len(known), np.int64)
         reporter[place] = np.arange(len(keys))
         return answers(COUNTS, asked, sums[place], (reporter[place] == np.arange(len(keys))).astype(np.uint8))
@@ -246,20 +252,19 @@ def score_documents(docs: DataFrame, held_out: Callable[[Column], Column], text:
         context, counts = own.context[mine], counts[mine]
         mass, same = (np.bincount(context, x, minlength=len(own.keys)) for x in (counts - 1, counts * (counts - 1)))
         held = np.flatnonzero(mass)
-        return to_buckets(STATES, chunk, buckets, own.keys[held], mass[held].astype(np.uint64), same[held].astype(np.float32))
+        return to_buckets(STATES, chunk, buckets, own.keys[held], mass[held].astype(np.uint64), same[held].astype(np.float32), shift=shift)
 
     def answer_states(asked: pa.Table, reports: pa.Table) -> pa.Table:
         """Per sequence: how much its repeated successors weigh, and how likely two successors coincide."""
         if not len(asked):
             return MESSAGES.empty_table()
         keys = received(asked, "keys", np.uint64)
-        known, counts = summed(keys, received(asked, "counts", np.uint64).astype(np.float64))
-        context, mass, same = summed(*(received(reports, *x) for x in (("keys", np.uint64), ("counts", np.uint64), ("extra", np.float32))))
+        known, place, counts = distinct(keys, received(asked, "counts", np.uint64).astype(np.float64))
+        context, _, mass, same = distinct(*(received(reports, *x) for x in (("keys", np.uint64), ("counts", np.uint64), ("extra", np.float32))))
         weight, rate = np.zeros(len(known), np.uint64), np.zeros(len(known), np.float16)
         at = np.searchsorted(known, context)
         weight[at] = mass
         rate[at] = same / np.maximum(1, counts[at] * (counts[at] - 1))
-        place = np.searchsorted(known, keys)
         return answers(STATES, asked, weight[place], rate[place])
 
     def score(texts: pa.Table, told: pa.Table) -> pa.Table:
