@@ -581,3 +581,13 @@ def job_history(spark: SparkSession, folder: str) -> DataFrame:
 def requirement_pay(spark: SparkSession, folder: str) -> DataFrame:
     """How far jobs asking for each requirement pay above or below comparable jobs."""
     return reports.requirement_pay(_marts(_tables(spark, folder)))
+
+
+def time_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How long jobs of each category stay listed, counting those still open properly."""
+    return reports.time_to_fill(_batch(_tables(spark, folder)).jobs)
+
+
+def salary_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether salaries rise: a monthly index per currency that compares like with like."""
+    return reports.salary_index(_batch(_tables(spark, folder), once=True).jobs)

@@ -281,3 +281,49 @@ def requirement_pay(marts: Mapping[str, DataFrame]) -> DataFrame:
     return (_bridge_pairs(marts).distinct().join(paid, "job_id")
             .groupBy("requirement_id").agg(F.count(F.lit(1)).alias("jobs"), F.percentile("ratio", 0.5).alias("pay_ratio"))
             .join(names, "requirement_id", "left").select("requirement_id", "requirement_name", "jobs", "pay_ratio"))
+
+
+def time_to_fill(listings: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate, per category, of the share of jobs still listed after some days.
+
+    A job on the newest day of all is still open: it counts as listed for at least its days. Jobs
+    of the first day are left out, since they may have been listed long before.
+    """
+    newest = F.struct("scraped_at", -F.col("pos"), "category")
+    jobs = (listings.where(F.col("job_id").isNotNull()).groupBy("job_id")
+            .agg(F.to_date(F.min("scraped_at")).alias("start"), F.to_date(F.max("scraped_at")).alias("end"),
+                 F.max_by("category", newest).alias("category"))
+            .groupBy("category", "start", "end").agg(F.count("*").alias("jobs")))
+    first, last = jobs.agg(F.min("start")).scalar(), jobs.agg(F.max("end")).scalar()
+    lengths = (jobs.where(F.col("start") > first)
+               .groupBy("category", F.datediff("end", "start").cast("long").alias("days"))
+               .agg(F.sum("jobs").alias("jobs"), F.sum(F.when(F.col("end") < last, F.col("jobs")).otherwise(0)).alias("closed")))
+    category = Window.partitionBy("category")
+    at_risk = F.sum("jobs").over(category.orderBy(F.col("days").desc()))
+    return (lengths.withColumn("at_risk", at_risk)
+            .withColumn("share_listed", F.product(1 - F.col("closed") / F.col("at_risk")).over(category.orderBy("days")))
+            .where("closed > 0").select("category", "days", "at_risk", "closed", "share_listed"))
+
+
+def salary_index(listings: DataFrame) -> DataFrame:
+    """Monthly pay index per currency, 100 in its first month.
+
+    Pay is compared within groups of equal category, seniority and salary type that both months
+    have, so a changing mix of jobs does not move the index. A job counts once a month, as last listed.
+    """
+    group = ["salary_currency", "category", "seniority", "salary_type"]
+    state = F.struct(*group, "salary_from")
+    latest = (listings.where(F.col("job_id").isNotNull())
+              .groupBy(F.to_date(F.date_trunc("month", "scraped_at")).alias("month"), "job_id")
+              .agg(F.max_by(state, F.struct("scraped_at", -F.col("pos"), state)).alias("state")))
+    pay = (latest.select("month", "state.*").where("salary_from > 0").groupBy("month", *group)
+           .agg(F.count("*").alias("jobs"), F.median("salary_from").alias("pay")))
+    # Number the months of each currency: a group can be compared when its last month is the one before.
+    numbered = pay.withColumn("number", F.dense_rank().over(Window.partitionBy("salary_currency").orderBy("month")))
+    before = Window.partitionBy(*group).orderBy("month")
+    weight = F.when(F.lag("number").over(before) == F.col("number") - 1, F.lag("jobs").over(before))
+    changes = (numbered.select("*", weight.alias("weight"), F.ln(F.col("pay") / F.lag("pay").over(before)).alias("change"))
+               .groupBy("salary_currency", "month")
+               .agg(F.sum("jobs").alias("jobs"), F.coalesce(F.sum(F.col("weight") * F.col("change")) / F.sum("weight"), F.lit(0.0)).alias("change")))
+    so_far = F.sum("change").over(Window.partitionBy("salary_currency").orderBy("month"))
+    return changes.select("salary_currency", "month", "jobs", (100 * F.exp(so_far)).alias("pay_index"))
