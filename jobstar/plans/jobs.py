@@ -24,6 +24,7 @@ from jobstar.operators.flatten import flatten_structs
 from jobstar.plans import batch as batchlib
 from jobstar.plans import graph, reports, similarity
 from jobstar.plans import marts as martlib
+from jobstar.plans import reconciliation
 from jobstar.plans import refresh as refreshlib
 from jobstar.plans.staging import (StagedBatch, stage, stg_job_requirements,
                                    stg_jobs as stg_jobs_cols, stg_requirements as stg_requirements_cols)
@@ -591,3 +592,9 @@ def time_to_fill(spark: SparkSession, folder: str) -> DataFrame:
 def salary_index(spark: SparkSession, folder: str) -> DataFrame:
     """Whether salaries rise: a monthly index per currency that compares like with like."""
     return reports.salary_index(_batch(_tables(spark, folder), once=True).jobs)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed posting, snapshot by snapshot."""
+    t = _tables(spark, folder)
+    return reconciliation.load_reconciliation(t, _snapshots(t), _batch(t).jobs)
