@@ -4,7 +4,8 @@ Documents with equal sets are one node. A node's n-grams are dealt into parts by
 the XOR of the hashes in each part forms its parity sketch. An n-gram that only one of two
 sets has changes one part, so the number of differing parts never exceeds the symmetric
 difference. Nodes are sketched per size band with more parts than a qualifying pair can
-differ in; such a pair agrees in a part, and an equality join finds it. Candidates meet at
+differ in. Such a pair agrees in so many parts that both can leave out those with the fewest
+n-grams, such as empty ones, which unrelated texts share; an equality join finds it by the others. Candidates meet at
 the first member of their group, where bit sketches, one parity bit per part of the hash
 range, rule out most pairs. What the sketches leave connected is a family. Each document's
 n-grams are sent to its family once, and links are decided there on the n-grams themselves.
@@ -25,8 +26,8 @@ from jobstar.session import materialize
 NGRAM = 4
 PERCENT = 85
 BAND = 1.5
-#: Parts beyond those that a pair can differ in, so that an empty part needs no match.
-SPARE = 2
+#: One part more than the parts that a pair can differ in is sent. So many others for each of these are left out.
+SPARE = 0.5
 #: Members of a group that one task compares at a time, by their sketches and by their n-grams.
 BLOCK, SET_BLOCK = 20_000, 2_000
 
@@ -109,18 +110,21 @@ def sketch_keys(row: np.ndarray, grams: np.ndarray, percent: int) -> tuple[np.nd
         band = own + step
         differ = 2 * (starts[band + 1] - 1) * (100 - percent) // (100 + percent)
         takes = (count > 0) & (differ > 0) & ((step == 0) | (100 * count >= percent * starts[band]))
-        parts = np.where(takes, differ + SPARE, 0)
+        spare = np.ceil(SPARE * differ).astype(np.int64)
+        parts = np.where(takes, differ + 1 + spare, 0)
         begin = np.cumsum(parts) - parts
         chosen = takes[row]
         at = begin[row[chosen]] + (mix(grams[chosen]) % parts[row[chosen]].astype(np.uint64)).astype(np.int64)
         sketch = np.zeros(int(parts.sum()), np.uint64)
         np.bitwise_xor.at(sketch, at, grams[chosen])
-        filled = np.bincount(at, minlength=len(sketch)) > 0
         owner = np.repeat(np.arange(len(parts)), parts)
-        sparse = np.bincount(owner[~filled], minlength=len(parts)) >= SPARE
-        sends = filled | sparse[owner]
         place = (np.arange(len(sketch)) - begin[owner]).astype(np.uint64)
-        keys.append(mix(sketch + mix(place * np.uint64(256) + band[owner].astype(np.uint64)))[sends])
+        key = mix(sketch + mix(place * np.uint64(256) + band[owner].astype(np.uint64)))
+        # Equal parts have the same place in this order for every set, so of the parts that a pair
+        # agrees in, both send the last one.
+        order = np.lexsort((key, np.bincount(at, minlength=len(sketch)), owner))
+        sends = order[np.arange(len(order)) - begin[owner] >= spare[owner]]
+        keys.append(key[sends])
         rows.append(owner[sends])
     return np.concatenate(rows), np.concatenate(keys)
 
