@@ -3,7 +3,9 @@
 Unit vectors are sorted by their grid cells on the leading principal directions, with cells as
 wide as the largest distance of a linked pair, and cut into blocks. Intervals of the sequence
 are joined recursively: a pair of intervals whose bounding boxes lie too far apart is dropped,
-any other is split in halves, down to pairs of blocks. Those are compared as matrices.
+any other is split in halves, down to pairs of blocks. Those are compared as matrices. Every
+task reads the blocks it compares from where they were written once, so no vector is copied
+for each of its partners.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobstar.plans.graph import connected_components
 from jobstar.session import materialize
@@ -39,6 +42,11 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
+def stored_type(classes: DataFrame) -> type:
+    """The type in which blocks hold the components of vectors, without loss."""
+    return np.float32 if classes.schema["vector"].dataType.elementType == T.FloatType() else np.float64
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
@@ -46,7 +54,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def ordered_blocks(classes: DataFrame, width: int, cosine: float) -> DataFrame:
     """Blocks of the grid order: ``block`` number, corner arrays ``low`` and ``high``, and the packed rows."""
-    reach = float(np.sqrt(2 - 2 * cosine))
+    reach, kind = float(np.sqrt(2 - 2 * cosine)), stored_type(classes)
     sample = classes.orderBy(F.xxhash64("node"), "node").limit(FITTED).select("vector").toArrow()
     axes = np.linalg.svd(unit(matrix(sample["vector"].combine_chunks(), width)), full_matrices=False)[2][:LEADING].T
 
@@ -59,11 +67,11 @@ def ordered_blocks(classes: DataFrame, width: int, cosine: float) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
-                vectors = unit(matrix(part.column("vector"), width))
-                place = vectors @ axes
+                vectors = matrix(part.column("vector"), width)
+                place = unit(vectors) @ axes
                 yield pa.RecordBatch.from_pylist([{
                     "part": TaskContext.get().partitionId(), "number": number, "low": place.min(axis=0).tolist(), "high": place.max(axis=0).tolist(),
-                    "nodes": part.column("node").to_numpy().tobytes(), "sizes": part.column("size").to_numpy().tobytes(), "vectors": vectors.tobytes()}],
+                    "nodes": part.column("node").to_numpy().tobytes(), "sizes": part.column("size").to_numpy().tobytes(), "vectors": vectors.astype(kind).tobytes()}],
                     pa.schema([("part", pa.int32()), ("number", pa.int32()), ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64())),
                                ("nodes", pa.binary()), ("sizes", pa.binary()), ("vectors", pa.binary())]))
                 number += 1
@@ -112,12 +120,11 @@ def compare(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
     return linked
 
 
-def block_links(table: pa.Table, cosine: float, width: int) -> pa.Table:
+def block_links(row: dict, cosine: float, width: int, kind: type) -> pa.Table:
     """For linked vectors of one pair of blocks: how many vectors they link with there, and the
     smallest node that the links of this pair of blocks reach."""
-    row = table.to_pylist()[0]
     read = lambda name, kind: np.frombuffer(row[name], kind)
-    (a, b), same = (read(n, np.float64).reshape(-1, width) for n in ("vectors", "vectors2")), row["left"] == row["right"]
+    (a, b), same = (unit(read(n, kind).astype(np.float64).reshape(-1, width)) for n in ("vectors", "vectors2")), row["left"] == row["right"]
     nodes, others, sizes, theirs = read("nodes", np.int64), read("nodes2", np.int64), read("sizes", np.int64), read("sizes2", np.int64)
     linked = compare(a, b, cosine)
     if same:
@@ -163,8 +170,15 @@ def link_vectors(vectors: DataFrame, vector: str = "embedding", key: str = "vec_
 
 def links_of_length(classes: DataFrame, width: int, cosine: float) -> DataFrame:
     """``node``, its ``links`` and a ``root`` that they reach, per pair of blocks of distinct vectors with ``width`` components."""
-    blocks = ordered_blocks(classes, width, cosine)
-    pairs = near_blocks(blocks, cosine).select("left", "right")
+    blocks, kind = ordered_blocks(classes, width, cosine), stored_type(classes)
+    partners = near_blocks(blocks, cosine).groupBy("left").agg(F.collect_list("right").alias("partners"))  # numbers of blocks only
     held = blocks.select("block", "nodes", "sizes", "vectors")
-    joined = (pairs.join(held.withColumnRenamed("block", "left"), "left").join(held.toDF("right", "nodes2", "sizes2", "vectors2"), "right"))
-    return materialize(joined.groupBy("left", "right").applyInArrow(lambda t: block_links(t, cosine, width), "node long, links long, root long"), "vector-links")
+
+    def link(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from block_links(batch.slice(i, 1).to_pylist()[0], cosine, width, kind).to_batches()
+
+    met = (held.withColumnRenamed("block", "left").join(F.broadcast(partners), "left").hint("shuffle_replicate_nl")
+           .join(held.toDF("right", "nodes2", "sizes2", "vectors2"), F.array_contains("partners", F.col("right"))).drop("partners"))
+    return materialize(met.mapInArrow(link, "node long, links long, root long"), "vector-links")
