@@ -40,6 +40,11 @@ def lookup_salary(jobs: DataFrame, dim_salary: DataFrame) -> DataFrame:
 
 def collapse_pairs(encoded: DataFrame) -> DataFrame:
     """One row per snapshot and distinct (job_id, requirement_id), nulls as values, with
-    the number of mentions."""
-    return (encoded.groupBy("snapshot_ts", "job_id", "requirement_id")
-            .agg(F.count(F.lit(1)).alias("mentions")))
+    the number of mentions.
+
+    The mentions of a job travel side by side, so that its id is compressed away. Those without a
+    job are dealt by requirement."""
+    owner = F.xxhash64("snapshot_ts", F.coalesce(F.col("job_id"), F.col("requirement_id").cast("string")))
+    return (encoded.select("snapshot_ts", "job_id", "requirement_id", owner.alias("_owner")).repartition("_owner")
+            .groupBy("_owner", "snapshot_ts", "job_id", "requirement_id")
+            .agg(F.count(F.lit(1)).alias("mentions")).drop("_owner"))
