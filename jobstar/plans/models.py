@@ -60,11 +60,13 @@ def category_classifier(marts: Mapping[str, DataFrame], requested: DataFrame) ->
     Trained on jobs whose category is a requested one, holding out those whose MD5(job_id)
     starts with 0, 1 or 2. Returns ``job_id``, ``predicted``, ``labelled``, ``holdout``.
     """
-    feats = job_features(marts)
     wanted = requested.select(F.col("category").alias("_c")).distinct()
+    feats = job_features(marts)
     feats = (feats.join(wanted, feats["category_name"] == wanted["_c"], "left")
              .withColumn("labelled", F.col("_c").isNotNull()).drop("_c")
              .withColumn("holdout", F.col("labelled") & holdout_flag()))
+    # Every step of the fit and the prediction read the features.
+    feats = materialize(feats, "job-features")
     train = feats.where(F.col("labelled") & ~F.col("holdout"))
     indexer = StringIndexer(inputCol="category_name", outputCol="label").fit(train)
     model = Pipeline(stages=_text_stages() + [
@@ -89,6 +91,8 @@ def salary_model(marts: Mapping[str, DataFrame], currency: str = "PLN") -> DataF
              .withColumn("currency", F.when(F.col("published"), F.col("salary_currency")).otherwise(F.coalesce("salary_currency", F.lit(currency))))
              .withColumn("pay", F.concat_ws(" ", "currency", "salary_type"))
              .withColumn("log_salary", F.when(F.col("published"), F.log("salary_from"))))
+    # Every step of the fit and the prediction read the features.
+    feats = materialize(feats, "job-features")
     named = ["category_name", "seniority_level", "city", "currency", "salary_type", "pay"]
     model = Pipeline(stages=[
         FeatureHasher(inputCols=named, outputCol="named", numFeatures=HASH_FEATURES), *_text_stages(),

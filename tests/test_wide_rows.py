@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from jobstar.operators import dedup
-from jobstar.plans import jobs, staging
+from jobstar.plans import jobs, models, staging
 from jobstar.session import materialize
+from tests.builders import golden
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_first_row_per_key_in_place(spark):
@@ -16,7 +23,7 @@ def test_first_row_per_key_in_place(spark):
     plans = []
 
     def write(df, name):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        plans.append(plan_of(df))
         return materialize(df, name)
 
     got = dedup.keep_first_in_place(rows, ["snapshot", "ref"], "pos", write)
@@ -27,9 +34,18 @@ def test_first_row_per_key_in_place(spark):
     assert "title" not in plans[1] and "Exchange" in plans[1]
 
 
-def test_staging_sorts_no_whole_postings(spark, data_dir, monkeypatch):
+def test_staging_sorts_no_whole_postings(spark, scratch, monkeypatch):
     plans = []
-    monkeypatch.setattr(staging, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df, name))
-    staged = jobs.stg_jobs(spark, f"{data_dir}/sf0.001")
-    plans.append(staged._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(staging, "materialize", lambda df, name: plans.append(plan_of(df)) or materialize(df, name))
+    staged = jobs.stg_jobs(spark, golden(spark, scratch))
+    plans.append(plan_of(staged))
     assert not [line for plan in plans for line in plan.split("\n") if "Aggregate" in line and "title" in line]
+
+
+def test_models_compute_features_once(spark, scratch, monkeypatch):
+    calls = []
+    monkeypatch.setattr(models, "materialize", lambda df, name: calls.append(name) or materialize(df, name))
+    estimates = jobs.salary_model(spark, golden(spark, scratch))
+    plan = estimates._jdf.queryExecution().optimizedPlan().toString()
+    assert calls == ["job-features"] and "Join" not in plan
+    assert estimates.where(F.col("predicted_from").isNull()).isEmpty()
