@@ -37,9 +37,8 @@ def requirement_sets(marts: Mapping[str, DataFrame], min_size: int = 3) -> DataF
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """One row per job and band: ``band`` and ``bucket`` (hash of that band's minima)."""
     k = bands * rows
-    exploded = sets.select("job_id", "company_id", F.explode("reqs").alias("r"))
-    mins = exploded.groupBy("job_id", "company_id").agg(
-        *[F.min(F.xxhash64(F.lit(i), F.col("r"))).alias(f"h{i}") for i in range(k)])
+    least = lambda i: F.array_min(F.transform("reqs", lambda r: F.xxhash64(F.lit(i), r)))
+    mins = sets.select("job_id", "company_id", *[least(i).alias(f"h{i}") for i in range(k)])
     band_cols = [F.struct(F.lit(b).alias("band"),
                           F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("bucket"))
                  for b in range(bands)]
@@ -53,7 +52,7 @@ def near_duplicate_postings(marts: Mapping[str, DataFrame], threshold: float = 0
     Jobs of a company with equal sets are one group. Groups are compared once, and their jobs
     are paired at the end.
     """
-    sets = requirement_sets(marts).withColumn("group", F.xxhash64("company_id", "reqs"))
+    sets = materialize(requirement_sets(marts).withColumn("group", F.xxhash64("company_id", "reqs")), "job-requirement-sets")
     groups = materialize(sets.groupBy("company_id", "group").agg(F.first("reqs").alias("reqs")), "requirement-sets")
     keys = minhash_bands(groups.withColumnRenamed("group", "job_id")).withColumnRenamed("job_id", "group")
     a = keys.select(F.col("group").alias("a"), "company_id", "band", "bucket")
@@ -64,7 +63,7 @@ def near_duplicate_postings(marts: Mapping[str, DataFrame], threshold: float = 0
     close = (candidates.join(of("a"), "a").join(of("b"), "b").select("a", "b", similarity.alias("similarity"))
              .where(F.col("similarity") >= threshold))
     same = groups.select(F.col("group").alias("a"), F.col("group").alias("b"), F.lit(1.0).alias("similarity"))
-    jobs = materialize(sets.select("job_id", "group"), "grouped-jobs")
+    jobs = sets.select("job_id", "group")
     pairs = (close.unionByName(same).join(jobs.toDF("x", "a"), "a").join(jobs.toDF("y", "b"), "b")
              .where((F.col("x") < F.col("y")) | ((F.col("a") != F.col("b")) & (F.col("x") != F.col("y")))))
     return pairs.select(F.least("x", "y").alias("job_a"), F.greatest("x", "y").alias("job_b"), "similarity")

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from jobstar.operators import dedup
-from jobstar.plans import jobs, models, staging
+from jobstar.plans import jobs, models, similarity, staging
 from jobstar.session import materialize
 from tests.builders import golden
 
@@ -49,3 +49,11 @@ def test_models_compute_features_once(spark, scratch, monkeypatch):
     plan = estimates._jdf.queryExecution().optimizedPlan().toString()
     assert calls == ["job-features"] and "Join" not in plan
     assert estimates.where(F.col("predicted_from").isNull()).isEmpty()
+
+
+def test_min_hashes_need_no_shuffle(spark):
+    sets = spark.createDataFrame([("a", "x", [1, 2, 3]), ("b", "x", [1, 2, 3]), ("c", "x", [4, 5, 6])], "job_id string, company_id string, reqs array<long>")
+    bands = similarity.minhash_bands(sets)
+    assert "Exchange" not in plan_of(bands)
+    found = {job: {(r.band, r.bucket) for r in bands.collect() if r.job_id == job} for job in "abc"}
+    assert found["a"] == found["b"] and len(found["a"]) == similarity.BANDS and not found["a"] & found["c"]
