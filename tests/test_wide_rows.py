@@ -57,3 +57,7 @@ def test_min_hashes_need_no_shuffle(spark):
     assert "Exchange" not in plan_of(bands)
     found = {job: {(r.band, r.bucket) for r in bands.collect() if r.job_id == job} for job in "abc"}
     assert found["a"] == found["b"] and len(found["a"]) == similarity.BANDS and not found["a"] & found["c"]
+
+
+def test_history_shuffles_listings_once(spark, scratch):
+    assert plan_of(jobs.job_history(spark, golden(spark, scratch))).count("Exchange hashpartitioning") == 1
