@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from jobstar.operators import dedup
-from jobstar.plans import jobs, models, similarity, staging
+from jobstar.plans import jobs, models, reports, similarity, staging
 from jobstar.session import materialize
 from tests.builders import golden
 
@@ -61,3 +61,12 @@ def test_min_hashes_need_no_shuffle(spark):
 
 def test_history_shuffles_listings_once(spark, scratch):
     assert plan_of(jobs.job_history(spark, golden(spark, scratch))).count("Exchange hashpartitioning") == 1
+
+
+def test_churn_joins_no_listings(spark):
+    listings = [("a", 1, "x"), ("b", 1, "x"), ("a", 2, "y"), ("c", 2, "x"), ("b", 3, "z"), ("c", 3, "x")]
+    staged = spark.createDataFrame(listings, "job_id string, day int, title string").selectExpr(
+        "job_id", "make_timestamp_ntz(2024, 1, day, 0, 0, 0) scraped_at", "1L pos", "title", "1D salary_from", "2D salary_to", "'b2b' salary_type", "'PLN' salary_currency")
+    churn = reports.job_churn_per_snapshot(staged, staged.selectExpr("scraped_at snapshot_ts").distinct())
+    assert not [line for line in plan_of(churn).split("\n") if "Join" in line and "job_id" in line]
+    assert [tuple(r)[1:] for r in churn.orderBy("snapshot_ts").collect()] == [(2, 2, 0, 0), (2, 1, 1, 1), (2, 0, 1, 0)]
