@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from jobstar.operators import dedup
-from jobstar.plans import jobs, models, reports, similarity, staging
+from jobstar.plans import jobs, models, refresh, reports, similarity, staging
 from jobstar.session import materialize
 from tests.builders import golden
 
@@ -70,3 +70,11 @@ def test_churn_joins_no_listings(spark):
     churn = reports.job_churn_per_snapshot(staged, staged.selectExpr("scraped_at snapshot_ts").distinct())
     assert not [line for line in plan_of(churn).split("\n") if "Join" in line and "job_id" in line]
     assert [tuple(r)[1:] for r in churn.orderBy("snapshot_ts").collect()] == [(2, 2, 0, 0), (2, 1, 1, 1), (2, 0, 1, 0)]
+
+
+def test_merge_computes_new_rows_once(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(refresh, "materialize", lambda df, name: names.append(name) or materialize(df, name))
+    old, new = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), spark.createDataFrame([(2, "c")], "k int, v string")
+    assert {tuple(r) for r in refresh.publish_merge(spark, old, new, ["k"], "merged").collect()} == {(1, "a", "target"), (2, "c", "delta")}
+    assert names == ["merged-delta", "merged"]
