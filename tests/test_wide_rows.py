@@ -72,6 +72,11 @@ def test_churn_joins_no_listings(spark):
     assert [tuple(r)[1:] for r in churn.orderBy("snapshot_ts").collect()] == [(2, 2, 0, 0), (2, 1, 1, 1), (2, 0, 1, 0)]
 
 
+def test_flat_postings_are_not_sorted(spark, scratch):
+    plan = plan_of(jobs.flatten_postings(spark, golden(spark, scratch)))
+    assert not [line for line in plan.split("\n") if "Aggregate" in line and "title" in line]
+
+
 def test_merge_computes_new_rows_once(spark, monkeypatch):
     names = []
     monkeypatch.setattr(refresh, "materialize", lambda df, name: names.append(name) or materialize(df, name))
