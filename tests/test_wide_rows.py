@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -83,3 +84,9 @@ def test_merge_computes_new_rows_once(spark, monkeypatch):
     old, new = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), spark.createDataFrame([(2, "c")], "k int, v string")
     assert {tuple(r) for r in refresh.publish_merge(spark, old, new, ["k"], "merged").collect()} == {(1, "a", "target"), (2, "c", "delta")}
     assert names == ["merged-delta", "merged"]
+
+
+def test_trend_deals_mentions_by_posting(spark):
+    encoded = spark.createDataFrame([("p", 1, 7), ("p", 1, 7), ("p", 2, 7)], "snapshot_path string, pos long, requirement_id long").selectExpr("*", "timestamp_ntz'2024-01-01' snapshot_ts")
+    trend = reports.requirement_trend(encoded)
+    assert re.search(r"hashpartitioning\(snapshot_path#\d+, pos#\d+L, ", plan_of(trend)) and trend.first().jobs == 2
