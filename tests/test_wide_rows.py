@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from jobstar.operators import dedup
-from jobstar.plans import jobs, models, refresh, reports, similarity, staging
+from jobstar.plans import batch, jobs, models, refresh, reports, similarity, staging
 from jobstar.session import materialize
 from tests.builders import golden
 
@@ -90,3 +90,11 @@ def test_trend_deals_mentions_by_posting(spark):
     encoded = spark.createDataFrame([("p", 1, 7), ("p", 1, 7), ("p", 2, 7)], "snapshot_path string, pos long, requirement_id long").selectExpr("*", "timestamp_ntz'2024-01-01' snapshot_ts")
     trend = reports.requirement_trend(encoded)
     assert re.search(r"hashpartitioning\(snapshot_path#\d+, pos#\d+L, ", plan_of(trend)) and trend.first().jobs == 2
+
+
+def test_batch_sorts_no_older_postings(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(batch, "materialize", lambda df, name: plans.append(plan_of(df)) or materialize(df, name))
+    written = jobs.stage_batch(spark, golden(spark, scratch))
+    assert {r.table_name: r.rows_written for r in written.collect()} == {"stg_jobs": 3, "stg_requirements": 3, "stg_job_requirements": 5}
+    assert not [line for plan in plans for line in plan.split("\n") if "Aggregate" in line and "title" in line]
