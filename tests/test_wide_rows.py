@@ -98,3 +98,8 @@ def test_batch_sorts_no_older_postings(spark, scratch, monkeypatch):
     written = jobs.stage_batch(spark, golden(spark, scratch))
     assert {r.table_name: r.rows_written for r in written.collect()} == {"stg_jobs": 3, "stg_requirements": 3, "stg_job_requirements": 5}
     assert not [line for plan in plans for line in plan.split("\n") if "Aggregate" in line and "title" in line]
+
+
+def test_keys_are_computed_for_latest_jobs_only(spark, scratch):
+    plan = plan_of(jobs.fct_jobs(spark, golden(spark, scratch)))
+    assert "Aggregate" in plan and not [line for line in plan.split("\n") if "Aggregate" in line and "company_id" in line]
