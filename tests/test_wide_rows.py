@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from jobstar.operators import dedup
+from jobstar.operators import dedup, ids
 from jobstar.plans import batch, jobs, models, refresh, reports, similarity, staging
 from jobstar.session import materialize
 from tests.builders import golden
@@ -103,3 +103,19 @@ def test_batch_sorts_no_older_postings(spark, scratch, monkeypatch):
 def test_keys_are_computed_for_latest_jobs_only(spark, scratch):
     plan = plan_of(jobs.fct_jobs(spark, golden(spark, scratch)))
     assert "Aggregate" in plan and not [line for line in plan.split("\n") if "Aggregate" in line and "company_id" in line]
+
+
+def test_first_mentions_sort_no_mentions(spark):
+    rng = random.Random(7)
+    made = [(rng.choice([None, "SQL", "Git", *map(str, range(40))]), f"2024-01-0{rng.randint(1, 3)} 06:00:00", rng.choice([None, *range(50)]), rng.randrange(9))
+            for _ in range(2000)]
+    mentions = (spark.createDataFrame(made, "requirement_name string, at string, pos long, tile_pos long").repartition(4)
+                .withColumn("snapshot_ts", F.col("at").cast("timestamp_ntz")))
+    first = ids.first_mentions(mentions)
+    assert "SortAggregate" not in plan_of(first) and "HashAggregate" in plan_of(first)
+    want = {}
+    for name, at, pos, tile in made:
+        order = (at, -1 if pos is None else pos, tile)
+        want[name] = min(want.get(name, (order, None))[0], order), sum(row[0] == name for row in made)
+    got = {r.requirement_name: ((str(r.first_ts), -1 if r.first_pos is None else r.first_pos, r.first_tile_pos), r.mentions) for r in first.collect()}
+    assert got == want
