@@ -57,9 +57,13 @@ def tokens(texts: pa.Array):
 def ordered(keys: np.ndarray) -> np.ndarray:
     """Places of 64-bit keys in ascending order. Sorting values with the place in their low bits beats ``argsort``."""
     low = np.uint64(len(keys).bit_length())
-    ranked = (keys >> low << low) | np.arange(len(keys), dtype=np.uint64)
+    # Done in place: the keys of a chunk are most of what a task holds.
+    ranked = keys >> low
+    ranked <<= low
+    ranked |= np.arange(len(keys), dtype=np.uint64)
     ranked.sort()
-    order = (ranked & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    ranked &= (np.uint64(1) << low) - np.uint64(1)
+    order = ranked.view(np.int64)
     found = keys[order]
     return order if (found[1:] >= found[:-1]).all() else order[np.argsort(found, kind="stable")]
 
@@ -70,9 +74,11 @@ def distinct(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     ranked = keys[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)]
     place = np.empty(len(keys), np.int32)
-    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    place[order] = np.cumsum(new, dtype=np.int32)
+    place -= 1
     first = np.flatnonzero(new)
-    return ranked[first], place, *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
+    ranked = ranked[first]
+    return ranked, place, *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
 
 
 def corpus_totals(docs: DataFrame, buckets: int) -> tuple[int, int, float]:
@@ -104,7 +110,8 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         rows.append((row + low).astype(np.int32))
         found.append(token)
     row, token = np.concatenate(rows), np.concatenate(found)
-    at = np.flatnonzero(row[1:] == row[:-1]) + 1
+    del rows, found
+    at = (np.flatnonzero(row[1:] == row[:-1]) + 1).astype(np.int32)
     return row, token, at, longer(token[at - 1], token[at])
 
 
@@ -128,22 +135,22 @@ class Listed(NamedTuple):
 def listed(texts: pa.Array, trained: np.ndarray, repeated: np.ndarray) -> Listed:
     """All words, the pairs marked as ``repeated``, and the triples made of two such pairs."""
     row, token, at, pair = sequences(texts)
-    counted = trained[row].astype(np.uint64)
-    words_, ending, word_counts = distinct(token, counted)
-    pairs, place, pair_counts = distinct(pair, counted[at])
+    pairs, place, pair_counts = distinct(pair, trained[row[at]].astype(np.uint32))
+    pairs, pair_counts = pairs[repeated], pair_counts[repeated]
     marked = repeated[place]
     at, pair, place = at[marked], pair[marked], place[marked]
+    words_, ending, word_counts = distinct(token, trained[row].astype(np.uint32))
     slot = np.cumsum(repeated, dtype=np.int64) - 1
-    second = np.full(len(token), -1, np.int64)
+    second = np.full(len(token), -1, np.int32)
     second[at] = slot[place]
     # A marked pair right after another one in the same text makes a triple.
     follows = np.flatnonzero(at[1:] == at[:-1] + 1) + 1
     follows = follows[row[at[follows]] == row[at[follows] - 2]]
-    triples, third_place, triple_counts = distinct(longer(pair[follows - 1], token[at[follows]]), counted[at[follows]])
-    third = np.full(len(token), -1, np.int64)
+    triples, third_place, triple_counts = distinct(longer(pair[follows - 1], token[at[follows]]), trained[row[at[follows]]].astype(np.uint32))
+    third = np.full(len(token), -1, np.int32)
     third[at[follows]] = third_place
 
-    keys = np.concatenate([words_, pairs[repeated], triples])
+    keys = np.concatenate([words_, pairs, triples])
     order = ordered(keys)
     rank = np.empty(len(keys), np.int32)
     rank[order] = np.arange(len(keys), dtype=np.int32)
@@ -158,7 +165,7 @@ def listed(texts: pa.Array, trained: np.ndarray, repeated: np.ndarray) -> Listed
     for shorter, these in zip(ends, ends[1:]):
         held = np.flatnonzero(these >= 0)
         context[these[held]] = shorter[held - 1]
-    return Listed(row, ends, keys[order], np.concatenate([word_counts, pair_counts[repeated], triple_counts])[order], context)
+    return Listed(row, ends, keys[order], np.concatenate([word_counts, pair_counts, triple_counts])[order].astype(np.uint64), context)
 
 
 def message(kind: int, chunk: int, bucket: int, keys: np.ndarray | None, *columns: np.ndarray) -> dict:
